@@ -1,0 +1,21 @@
+"""DuckDB SQL stating what some queries return, used to test them.
+
+Each file in ``barlake/sql`` is named after the query it states and reads
+the bar tables as views named after them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def files() -> dict[str, Path]:
+    """Query name -> SQL file."""
+    return {p.stem: p for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+def text(name: str) -> str:
+    """The SQL stating query ``name``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
