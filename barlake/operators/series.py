@@ -129,17 +129,29 @@ def trend_moving_average(series: DataFrame, n: int = 7) -> DataFrame:
                          F.avg("value").over(w).alias("moving_avg"))
 
 
-def historical_low(series: DataFrame) -> DataFrame:
-    """Running low, distance above it, and whether a strictly new low is set."""
+def historical_low_detail(series: DataFrame) -> DataFrame:
+    """:func:`historical_low` plus ``previous_low``, the low of the earlier rows."""
     w = _ordered()
     running = F.min("value").over(w.rowsBetween(Window.unboundedPreceding, 0))
     earlier = F.min("value").over(w.rowsBetween(Window.unboundedPreceding, -1))
     out = series.select(*SERIES, "ts", "value", running.alias("running_low"),
-                        earlier.alias("_earlier_low"))
+                        earlier.alias("previous_low"))
     return out.select(
         *SERIES, "ts", "value", "running_low",
         (F.col("value") - F.col("running_low")).alias("above_low"),
-        F.coalesce(F.col("value") < F.col("_earlier_low"), F.lit(False)).alias("new_low"))
+        F.coalesce(F.col("value") < F.col("previous_low"), F.lit(False)).alias("new_low"),
+        "previous_low")
+
+
+def historical_low(series: DataFrame) -> DataFrame:
+    """Running low, distance above it, and whether a strictly new low is set."""
+    return historical_low_detail(series).drop("previous_low")
+
+
+def new_low_alerts(lows_detail: DataFrame) -> DataFrame:
+    """Rows setting a new low, with the low they broke."""
+    return (lows_detail.where(F.col("new_low"))
+                       .select(*SERIES, "ts", "value", "previous_low"))
 
 
 def new_lows_daily(lows: DataFrame) -> DataFrame:
