@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
+from barlake.sources.layout import route_to_partitions
 
 _SCHEMAS = {"stocks": (schemas.STOCKS_CLEAN, schemas.STOCKS_CLEAN_COLUMNS),
             "forex": (schemas.FOREX_CLEAN, schemas.FOREX_CLEAN_COLUMNS)}
@@ -18,7 +19,7 @@ _SCHEMAS = {"stocks": (schemas.STOCKS_CLEAN, schemas.STOCKS_CLEAN_COLUMNS),
 def _writer(clean: DataFrame, mode: str):
     # One task per date: each date partition gets one file. A day of clean
     # bars is bounded by the symbol universe, not by delivery volume.
-    return (clean.repartition("date_parsed").write.mode("overwrite")
+    return (route_to_partitions(clean, ["date_parsed"]).write.mode("overwrite")
                  .option("partitionOverwriteMode", mode).partitionBy("date_parsed"))
 
 

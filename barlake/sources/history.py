@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators.normalize import with_bar_date
+from barlake.sources.layout import route_to_partitions
 
 PARTITIONS = ["data_type", "date_parsed"]
 
 
-def append_history(bars: DataFrame, history_path: str) -> None:
+def append_history(bars: DataFrame, history_path: str, files_per_partition: int = 1) -> None:
     """Append normalised bars to the history, adding the bar date.
 
-    Rows are routed so that each (data_type, date_parsed) partition receives
-    one new file per append.
+    Each (data_type, date_parsed) partition receives ``files_per_partition``
+    new files per append (raise it when loading a large backlog at once).
     """
-    rows = with_bar_date(bars)
-    (rows.repartition(*PARTITIONS).write.mode("append").partitionBy(*PARTITIONS)
-         .parquet(history_path))
+    rows = route_to_partitions(with_bar_date(bars), PARTITIONS, files_per_partition)
+    rows.write.mode("append").partitionBy(*PARTITIONS).parquet(history_path)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -33,15 +33,16 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return df.select(*schemas.HISTORY_COLUMNS)
 
 
-def rewrite_history(rows: DataFrame, history_path: str) -> None:
+def rewrite_history(rows: DataFrame, history_path: str, files_per_partition: int = 1) -> None:
     """Replace, partition by partition, the history partitions ``rows`` cover.
 
     Dynamic overwrite commits each partition's new files as a whole once the
     job's tasks are complete; partitions not covered are left alone.
     """
-    (rows.select(*schemas.HISTORY_COLUMNS).repartition(*PARTITIONS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
-         .parquet(history_path))
+    routed = route_to_partitions(rows.select(*schemas.HISTORY_COLUMNS), PARTITIONS,
+                                 files_per_partition)
+    (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*PARTITIONS).parquet(history_path))
 
 
 def in_dates(df: DataFrame, first_date, last_date) -> DataFrame:

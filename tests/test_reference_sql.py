@@ -1,0 +1,29 @@
+"""Each query with reference SQL returns exactly what the SQL states."""
+
+import duckdb
+import pytest
+
+from barlake import jobs, reference_sql
+from frames import diff
+
+TABLES = ("watchlist", "payloads", "landed_bars", "bars_history")
+
+
+@pytest.fixture(scope="module")
+def duck(small_dir):
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{small_dir}/{t}.parquet'")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.STATEMENTS))
+def test_query_matches_reference_sql(spark, small_dir, duck, name):
+    got = getattr(jobs, name)(spark, small_dir).toPandas()
+    want = duck.sql(reference_sql.STATEMENTS[name]).df()
+    assert list(want.columns) == list(got.columns)
+    digits = 8 if name == "trend_slope" else 10
+    only_spark, only_sql = diff(got, want, list(got.columns), digits)
+    assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
