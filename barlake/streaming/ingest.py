@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import normalize
-from barlake.plans.replay import rebuild_clean_dates, touched_dates
+from barlake.plans.replay import rebuild_clean_dates
 from barlake.sources import history
 from barlake.sources.paths import path_exists
 from barlake.streaming.sources import landed_files_stream, run_until_drained
@@ -36,13 +36,15 @@ def _new_files(spark: SparkSession, batch: DataFrame, files_log: str) -> DataFra
 
 
 def take_files(spark: SparkSession, batch: DataFrame, batch_id: int, history_path: str,
-               files_log: str) -> DataFrame:
+               files_log: str) -> dict[str, list]:
     """Append the new files of one micro-batch to history and log them as taken.
 
-    Returns the appended rows (normalised, with ``file_path``), cached; the
-    caller unpersists them. ``ingestion_time`` is the micro-batch's time, or
-    the file's arrival time when that is later, so it is never earlier than
-    the file's ingest_seq and is the same for every row of a file.
+    Returns the bar dates the appended rows touch, per asset class (NULL
+    included). They are collected before the files are logged: after that,
+    the same batch filters to nothing. ``ingestion_time`` is the
+    micro-batch's time, or the file's arrival time when that is later, so it
+    is never earlier than the file's ingest_seq and is the same for every row
+    of a file.
     """
     now = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     rows = _new_files(spark, batch, files_log)
@@ -50,10 +52,16 @@ def take_files(spark: SparkSession, batch: DataFrame, batch_id: int, history_pat
     bars = (normalize.normalize_bars(rows, None, carry=["file_path"])
                      .withColumn("ingestion_time", stamp).persist())
     history.append_history(bars.drop("file_path"), history_path)
+    dated = normalize.with_bar_date(bars.drop("file_path"))
+    touched: dict[str, list] = {"equity": [], "forex": []}
+    # Bounded by the calendar span of the batch, not by its row count.
+    for r in dated.select("data_type", "date_parsed").distinct().collect():
+        touched.setdefault(r[0], []).append(r[1])
     (bars.select("file_path", F.lit(batch_id).cast("bigint").alias("batch_id"),
                  "ingestion_time").distinct()
          .write.mode("append").parquet(files_log))
-    return bars
+    bars.unpersist()
+    return touched
 
 
 def incremental_ingest(spark: SparkSession, landing_root: str, history_path: str,
@@ -62,7 +70,7 @@ def incremental_ingest(spark: SparkSession, landing_root: str, history_path: str
     files_log = f"{checkpoint}/files_taken"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        take_files(spark, batch, batch_id, history_path, files_log).unpersist()
+        take_files(spark, batch, batch_id, history_path, files_log)
 
     stream = landed_files_stream(spark, landing_root, max_files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(each_batch)
@@ -81,10 +89,8 @@ def incremental_clean(spark: SparkSession, landing_root: str, history_path: str,
     data_type = "equity" if kind == "stocks" else "forex"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        bars = take_files(spark, batch, batch_id, history_path, files_log)
-        dates = touched_dates(normalize.with_bar_date(bars.drop("file_path")), data_type)
-        bars.unpersist()
-        rebuild_clean_dates(spark, history_path, table_path, dates, kind)
+        touched = take_files(spark, batch, batch_id, history_path, files_log)
+        rebuild_clean_dates(spark, history_path, table_path, touched[data_type], kind)
 
     stream = landed_files_stream(spark, landing_root, max_files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(each_batch)
