@@ -116,7 +116,7 @@ def intraday_gap_report(stocks: DataFrame, session_first: str = "10:00",
     # Bar times are unique per symbol, so each slot is present at most once.
     days = (rows.groupBy("symbol", "date_parsed")
                 .agg(F.count(F.lit(1)).cast("int").alias("present"),
-                     F.sum(F.shiftleft(F.lit(1).cast("bigint"), F.col("slot"))).alias("_mask")))
+                     F.sum(F.expr("shiftleft(1L, slot)")).alias("_mask")))
     missing_idx = F.expr(
         f"filter(sequence(0, {n_slots - 1}), i -> shiftright(_mask, i) % 2 = 0)[0]")
     first_missing = F.timestamp_seconds(
