@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.operators import (approx, averages, clean, equity, fx, normalize, payloads,
                                quality, series)
