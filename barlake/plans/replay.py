@@ -9,7 +9,9 @@ only appends exact repeats, which the dedup absorbs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import clean, normalize
@@ -57,7 +59,7 @@ def replay_batches(spark: SparkSession, landed: DataFrame, history_path: str,
                    batches_per_step: int = 100, kind: str = "stocks") -> int:
     """Replay every landed batch in ascending ``ingest_seq``; return steps applied.
 
-    A step takes up to ``batches_per_step`` consecutive batches. Applying
+    A step takes about ``batches_per_step`` consecutive batches. Applying
     consecutive batches together gives the same tables as applying them one
     by one: appends commute, and the rebuild keeps the largest ``ingest_seq``
     per bar whatever the order. ``batches_per_step=1`` applies single batches.
@@ -66,10 +68,17 @@ def replay_batches(spark: SparkSession, landed: DataFrame, history_path: str,
     done_path = f"{progress_path}/done"
     if not path_exists(spark, plan_path):
         seqs = landed.select("ingest_seq").distinct()
-        # One row per batch: the global ordering is over batch ids only.
-        order = F.row_number().over(Window.orderBy("ingest_seq")) - 1
-        seqs.select("ingest_seq", F.floor(order / batches_per_step).alias("step")) \
-            .write.mode("overwrite").parquet(plan_path)
+        n_batches = seqs.count()
+        steps = max(1, math.ceil(n_batches / batches_per_step))
+        step = F.lit(0)
+        if steps > 1:
+            # Step boundaries are quantiles of the batch ids: one distributed
+            # aggregation, and one value per step reaches the driver.
+            qs = [i / steps for i in range(1, steps)]
+            bounds = seqs.agg(F.percentile_approx("ingest_seq", qs, 100_000)).first()[0]
+            step = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
+                                   lambda b: F.col("ingest_seq") > b))
+        seqs.select("ingest_seq", step.alias("step")).write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     n_steps = plan.agg(F.max("step")).first()[0]
     if n_steps is None:
