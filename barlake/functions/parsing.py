@@ -18,8 +18,10 @@ _SHAPES = {
     "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
 }
 
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Plain decimal or integer text, optionally surrounded by white space. The
+# string-to-number cast itself ignores surrounding white space.
+_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
+_INTEGER_PART = r"^\s*([+-]?[0-9]+)([.][0-9]*)?\s*$"
 
 
 def _col(c) -> Column:
@@ -32,8 +34,12 @@ def strip_space(c) -> Column:
 
 
 def parse_price(c) -> Column:
-    """Decimal text to double; anything that is not a plain decimal gives NULL."""
-    text = strip_space(c)
+    """Decimal text to double; anything that is not a plain decimal gives NULL.
+
+    Surrounding white space is ignored; exponents, ``NaN``, ``Infinity`` and
+    type suffixes (``1d``) are not decimals and give NULL.
+    """
+    text = _col(c)
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
@@ -43,8 +49,8 @@ def parse_volume(c) -> Column:
     ``1234.0`` gives 1234, as a non-ANSI cast of a float-formatted count did;
     junk such as ``1e3x`` gives NULL.
     """
-    text = F.regexp_replace(strip_space(c), r"[.][0-9]*$", "")
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    digits = F.regexp_extract(_col(c), _INTEGER_PART, 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def parse_time(c, fmt: str) -> Column:
