@@ -13,17 +13,23 @@ from barlake.sources import tables
 
 @pytest.fixture(scope="module")
 def history(spark, small_dir):
-    return tables.bars_history(spark, small_dir).cache()
+    df = tables.bars_history(spark, small_dir).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def stocks(history):
-    return clean.stocks_clean(history).cache()
+    df = clean.stocks_clean(history).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def forex(history):
-    return clean.forex_clean(history).cache()
+    df = clean.forex_clean(history).cache()
+    yield df
+    df.unpersist()
 
 
 def test_fx_correlation_matches_pandas(forex):
