@@ -1,9 +1,9 @@
-"""Each query with reference SQL returns exactly what the SQL states."""
+"""Each query with stated SQL returns exactly what the SQL states."""
 
 import duckdb
 import pytest
 
-from barlake import jobs, reference_sql
+from barlake import jobs, stated_sql
 from frames import diff
 
 TABLES = ("watchlist", "payloads", "landed_bars", "bars_history")
@@ -19,10 +19,10 @@ def duck(small_dir):
     con.close()
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.STATEMENTS))
-def test_query_matches_reference_sql(spark, small_dir, duck, name):
+@pytest.mark.parametrize("name", sorted(stated_sql.STATEMENTS))
+def test_query_matches_stated_sql(spark, small_dir, duck, name):
     got = getattr(jobs, name)(spark, small_dir).toPandas()
-    want = duck.sql(reference_sql.STATEMENTS[name]).df()
+    want = duck.sql(stated_sql.STATEMENTS[name]).df()
     assert list(want.columns) == list(got.columns)
     digits = 8 if name == "trend_slope" else 10
     only_spark, only_sql = diff(got, want, list(got.columns), digits)
