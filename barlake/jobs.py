@@ -146,6 +146,12 @@ def refusal_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.refusal_rate_daily(_read(spark, data_dir, "payloads"))
 
 
+def symbol_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved fetches per watched (function, symbol) by outcome."""
+    return payloads.symbol_fetch_outcomes(_read(spark, data_dir, "payloads"),
+                                          _read(spark, data_dir, "watchlist"))
+
+
 def _ingest(spark, data_dir, parse) -> DataFrame:
     work = run_folder(spark, "ingest")
     parsed = parse(_read(spark, data_dir, "payloads"), _read(spark, data_dir, "watchlist"))

@@ -12,7 +12,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
 READ_ONLY_JOBS = [
     "avg_close_by_symbol", "avg_fx_by_symbol", "request_manifest", "payload_flatten",
-    "payload_rejects", "refusal_rate_daily", "bar_time_parse", "landing_quality_report",
+    "payload_rejects", "refusal_rate_daily", "symbol_fetch_outcomes", "bar_time_parse", "landing_quality_report",
     "duplicate_delivery_report", "bar_revisions", "late_bar_report", "symbol_spelling_report",
     "watchlist_coverage", "stale_symbols", "history_load_report", "daily_series",
     "period_series", "currency_movement", "stock_performance", "trend_moving_average",
