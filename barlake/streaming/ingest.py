@@ -36,15 +36,16 @@ def _new_files(spark: SparkSession, batch: DataFrame, files_log: str) -> DataFra
 
 
 def take_files(spark: SparkSession, batch: DataFrame, batch_id: int, history_path: str,
-               files_log: str) -> dict[str, list]:
+               files_log: str, after_append=None) -> dict[str, list]:
     """Append the new files of one micro-batch to history and log them as taken.
 
     Returns the bar dates the appended rows touch, per asset class (NULL
-    included). They are collected before the files are logged: after that,
-    the same batch filters to nothing. ``ingestion_time`` is the
-    micro-batch's time, or the file's arrival time when that is later, so it
-    is never earlier than the file's ingest_seq and is the same for every row
-    of a file.
+    included). ``after_append(touched)`` runs before the files are logged,
+    so that work depending on the batch (rebuilding clean dates) is redone
+    if the batch is retried: a batch that failed before its log write takes
+    its files again. ``ingestion_time`` is the micro-batch's time, or the
+    file's arrival time when that is later, so it is never earlier than the
+    file's ingest_seq and is the same for every row of a file.
     """
     now = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     rows = _new_files(spark, batch, files_log)
@@ -57,6 +58,8 @@ def take_files(spark: SparkSession, batch: DataFrame, batch_id: int, history_pat
     # Bounded by the calendar span of the batch, not by its row count.
     for r in dated.select("data_type", "date_parsed").distinct().collect():
         touched.setdefault(r[0], []).append(r[1])
+    if after_append is not None:
+        after_append(touched)
     (bars.select("file_path", F.lit(batch_id).cast("bigint").alias("batch_id"),
                  "ingestion_time").distinct()
          .write.mode("append").parquet(files_log))
@@ -89,8 +92,9 @@ def incremental_clean(spark: SparkSession, landing_root: str, history_path: str,
     data_type = "equity" if kind == "stocks" else "forex"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = take_files(spark, batch, batch_id, history_path, files_log)
-        rebuild_clean_dates(spark, history_path, table_path, touched[data_type], kind)
+        take_files(spark, batch, batch_id, history_path, files_log,
+                   after_append=lambda touched: rebuild_clean_dates(
+                       spark, history_path, table_path, touched[data_type], kind))
 
     stream = landed_files_stream(spark, landing_root, max_files_per_trigger)
     run_until_drained(stream.writeStream.foreachBatch(each_batch)
