@@ -28,11 +28,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_space(c) -> Column:
-    """Text with surrounding white space (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def parse_price(c) -> Column:
     """Decimal text to double; anything that is not a plain decimal gives NULL.
 
@@ -83,13 +78,3 @@ def bar_time(data_type, c) -> Column:
 def asset_class(symbol) -> Column:
     """``forex`` if the symbol contains a slash, else ``equity`` (NULL too)."""
     return F.when(_col(symbol).contains("/"), F.lit("forex")).otherwise(F.lit("equity"))
-
-
-def epoch_micros_to_timestamp(c) -> Column:
-    """Microseconds since 1970 UTC to a timestamp."""
-    return F.timestamp_micros(_col(c))
-
-
-def timestamp_to_epoch_micros(c) -> Column:
-    """A timestamp to microseconds since 1970 UTC."""
-    return F.unix_micros(_col(c))
