@@ -11,8 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import (boosted_quality, bpe, language, lattice, lines, packing, quality_rules,
-                         simhash)
+from barlake.llm import (boosted_quality, bpe, language, lattice, lines, packing, passages,
+                         quality_rules, simhash)
 from barlake.llm.workers import prepare
 
 
@@ -63,6 +63,15 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", "found.*")
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cutting all repeated passages of 200 bytes takes from every document."""
+    cut = passages.without_repeated_passages(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without runs of lines that occurred before."""
     return lines.without_repeated_lines(_table(spark, data_dir, "documents"))
