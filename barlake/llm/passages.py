@@ -61,7 +61,7 @@ def anchored_stretches(texts: list[bytes], length: int = LENGTH) -> tuple[np.nda
 
 
 class SuffixArray:
-    """The sorted suffixes of several byte strings, up to ``depth`` bytes deep.
+    """The sorted suffixes of several byte strings, for finding passages of ``depth`` bytes.
 
     ``order`` lists positions in the joined ``data``; ``left`` is the number of bytes
     from a position to the end of its own string.
@@ -88,7 +88,8 @@ class SuffixArray:
         rank = np.empty(size, np.int64)  # of a group: the place of its first suffix
         rank[order] = _group_starts(ranked[1:] != ranked[:-1], size)
         known = 7
-        while known < self.depth:
+        # Sort to the strings' ends: the common prefixes below rely on the full order.
+        while known < left.max(initial=0):
             in_order = rank[order]
             tied = np.zeros(size, bool)
             tied[1:] = in_order[1:] == in_order[:-1]
@@ -144,6 +145,8 @@ class SuffixArray:
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions of full passages in sorted order, and the passages."""
         at = self.order[self.left[self.order] >= self.depth]
+        if not len(at):
+            return at, np.zeros(0, f"V{self.depth}")
         view = np.lib.stride_tricks.sliding_window_view(self.data, self.depth)[at]
         return at, np.ascontiguousarray(view).view(f"V{self.depth}").ravel()
 

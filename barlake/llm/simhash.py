@@ -18,6 +18,7 @@ from barlake.llm.workers import prepare, stored
 
 BITS = 64
 SAMPLE_ROWS = 2000
+MOST_KEYS = 64  # per partition and row
 
 
 def simhash(text: str | None, shingle_words: int = 3) -> int:
@@ -119,6 +120,8 @@ def _costs(sample: np.ndarray, group: list[int], agree: np.ndarray, rows: int,
     costs = {-1: 0.0}
     for threshold in range(max_distance + 1):
         keys = math.comb(len(group), threshold)
+        if threshold and keys > MOST_KEYS:
+            break
         seen = (apart <= threshold).mean() if half else 0.0
         chance = max(seen, spread[:threshold + 1].sum())
         costs[threshold] = rows * keys * 20.0 + rows * rows / 2 * chance * (threshold + 1)
@@ -160,8 +163,8 @@ def simhash_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     marked = stored(documents.select(F.col(doc_id).alias("doc_id"),
                                      fingerprints(text, shingle_words).alias("bits")), "simhash")
     distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("item")), "simhash-distinct")
-    rows = distinct.count()
-    share = min(1.0, 2 * SAMPLE_ROWS / max(rows, 1))
+    rows = max(1, distinct.count())
+    share = min(1.0, 2 * SAMPLE_ROWS / rows)
     sample = np.array([r.bits for r in distinct.select("bits").sample(share, seed=7)
                       .limit(SAMPLE_ROWS).collect()], np.int64)
     if len(sample) < 2:
