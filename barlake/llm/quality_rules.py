@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.workers import prepare
 
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 
 class TextCounts:
@@ -89,19 +89,13 @@ def cascade_order(documents: DataFrame, text: str = "text", rules: dict | None =
     """
     rules = rules or RULES
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, rule in rules.items():
-                began = time.perf_counter()
-                rejected = sum(rule(TextCounts(t)) for t in batch["text"])
-                yield pd.DataFrame({"rule": [name], "rejected": [rejected],
-                                    "seconds": [time.perf_counter() - began]})
-
-    measured = (documents.select(F.col(text).alias("text")).limit(sample_rows)
-                .mapInPandas(measure, "rule string, rejected long, seconds double")
-                .groupBy("rule").agg((F.sum("rejected") / (F.sum("seconds") + 1e-9)).alias("gain")))
-    gain = {r.rule: r.gain for r in measured.collect()}
-    return sorted(rules, key=lambda name: (-gain.get(name, 0.0), name))
+    sample = [TextCounts(r[0]).text for r in documents.select(text).limit(sample_rows).collect()]
+    gain = {}
+    for name, rule in rules.items():
+        began = time.perf_counter()
+        rejected = sum(rule(TextCounts(t)) for t in sample)
+        gain[name] = rejected / (time.perf_counter() - began + 1e-9)
+    return sorted(rules, key=lambda name: (-gain[name], name))
 
 
 def rejected_by(text: Column | str, order: list[str], rules: dict | None = None) -> Column:
