@@ -311,6 +311,12 @@ def performance_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
                                        CHART_FIRST_DATE, CHART_LAST_DATE, INDEX_SYMBOL)
 
 
+def rolling_beta_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """60-day beta of every equity against the index fund."""
+    return equity.rolling_beta_to_index(equity.daily_bars_equity(_stocks(spark, data_dir)),
+                                        INDEX_SYMBOL)
+
+
 def intraday_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.intraday_gap_report(_stocks(spark, data_dir))
 
@@ -325,6 +331,11 @@ def fx_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.fx_return_correlation(_forex_daily(spark, data_dir), 30)
 
 
+def fx_cross_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between FX rates and the rates implied through a third currency."""
+    return fx.fx_cross_rate_check(_forex_daily(spark, data_dir))
+
+
 def fx_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.fx_missing_days(_forex(spark, data_dir))
 

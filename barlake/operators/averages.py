@@ -15,11 +15,13 @@ def exact_mean(c: str) -> Column:
 
     A double ``avg`` depends on the order of additions, so it changes in its
     last digits with partitioning. A decimal sum is associative, so the
-    result is the same under any plan. NULL when there is no value.
+    result is the same under any plan. NULL when there is no value. Where a
+    value or the sum is too large for the decimal, the mean is the double one.
     """
-    total = F.sum(F.col(c).cast(EXACT_SUM_TYPE))
-    n = F.count(c)
-    return F.when(n > 0, (total / n).cast("double"))
+    exact = F.col(c).try_cast(EXACT_SUM_TYPE)
+    fits = F.count_if(F.col(c).isNotNull() & exact.isNull()) == 0
+    mean = F.try_divide(F.try_sum(exact), F.count(c)).cast("double")
+    return F.coalesce(F.when(fits, mean), F.avg(c))
 
 
 def avg_close_by_symbol(stocks: DataFrame) -> DataFrame:

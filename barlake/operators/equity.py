@@ -67,7 +67,7 @@ def volume_spikes(stocks: DataFrame, lookback: int = 20, factor: float = 3.0) ->
                       F.count(F.lit(1)).over(w).alias("_n"))
     return (out.where((F.col("_n") >= lookback) & (F.col("volume") > factor * F.col("avg_prev")))
                .select("symbol", "timestamp", "volume", "avg_prev",
-                       (F.col("volume") / F.col("avg_prev")).alias("ratio")))
+                       F.try_divide("volume", "avg_prev").alias("ratio")))
 
 
 def intraday_volume_profile(stocks: DataFrame) -> DataFrame:
@@ -100,6 +100,29 @@ def performance_vs_index(daily_bars: DataFrame, first_date, last_date,
     return joined.select("symbol", "ret", "index_ret", excess.alias("excess"))
 
 
+def rolling_beta_to_index(daily_bars: DataFrame, index_symbol: str = "QVX",
+                          window: int = 60) -> DataFrame:
+    """Beta of each equity's daily returns against the index fund, over ``window`` days.
+
+    Returns span the days on which both have a close above 0. Beta is NULL until
+    there are ``window`` returns, and where the index didn't move differently.
+    """
+    closes = daily_closes(daily_bars).where((F.col("close") > 0) & F.col("symbol").isNotNull())
+    index = closes.where(F.col("symbol") == index_symbol).select(
+        "date_parsed", F.col("close").alias("_index"))
+    days = Window.partitionBy("symbol").orderBy("date_parsed")
+    returns = (closes.where(F.col("symbol") != index_symbol).join(index, "date_parsed")
+               .select("symbol", "date_parsed",
+                       (F.col("close") / F.lag("close").over(days) - 1).alias("ret"),
+                       (F.col("_index") / F.lag("_index").over(days) - 1).alias("index_ret"))
+               .where(F.col("ret").isNotNull()))
+    span = days.rowsBetween(1 - window, 0)
+    moved = ((F.count(F.lit(1)).over(span) >= window)
+             & (F.max("index_ret").over(span) > F.min("index_ret").over(span)))
+    beta = F.try_divide(F.covar_pop("ret", "index_ret").over(span), F.var_pop("index_ret").over(span))
+    return returns.withColumn("beta", F.when(moved, beta))
+
+
 def intraday_gap_report(stocks: DataFrame, session_first: str = "10:00",
                         session_last: str = "16:00", step_minutes: int = 30) -> DataFrame:
     """Trading days on which an equity has some session-grid bars but misses others."""
@@ -113,12 +136,10 @@ def intraday_gap_report(stocks: DataFrame, session_first: str = "10:00",
     rows = (_timed(stocks).where(on_grid)
             .select("symbol", "date_parsed",
                     ((minute - start) / step_minutes).cast("int").alias("slot")))
-    # Bar times are unique per symbol, so each slot is present at most once.
     days = (rows.groupBy("symbol", "date_parsed")
-                .agg(F.count(F.lit(1)).cast("int").alias("present"),
-                     F.sum(F.expr("shiftleft(1L, slot)")).alias("_mask")))
-    missing_idx = F.expr(
-        f"filter(sequence(0, {n_slots - 1}), i -> shiftright(_mask, i) % 2 = 0)[0]")
+                .agg(F.collect_set("slot").alias("_slots"))
+                .withColumn("present", F.size("_slots")))
+    missing_idx = F.array_min(F.array_except(F.sequence(F.lit(0), F.lit(n_slots - 1)), "_slots"))
     first_missing = F.timestamp_seconds(
         F.unix_seconds(F.to_timestamp(F.col("date_parsed")))
         + (F.lit(start) + missing_idx * step_minutes) * 60)

@@ -105,3 +105,28 @@ def fx_asof_daily_rates(forex: DataFrame) -> DataFrame:
         "symbol", F.col("date_parsed").alias("rate_date"), F.col("_src.rate").alias("rate"),
         F.col("_src.date_parsed").alias("source_date"),
         F.datediff("date_parsed", F.col("_src.date_parsed")).cast("int").alias("carried_days"))
+
+
+def fx_cross_rate_check(daily: DataFrame) -> DataFrame:
+    """The gap between each pair's rate and the rate implied through a third currency.
+
+    ``daily`` is the daily FX series; a pair's rate is its last value of the day,
+    if above 0. A missing rate between two currencies is the inverse of the
+    opposite pair's. A day holds at most one row per pair, which bounds the joins.
+    """
+    parts = F.split("symbol", "/")
+    base, quote = parts[0], F.get(parts, F.lit(1))
+    pairs = (daily.where((F.col("last_value") > 0) & (F.size(parts) == 2))
+             .select("date_parsed", "symbol", base.alias("a"), quote.alias("b"),
+                     F.col("last_value").alias("rate"))
+             .where((F.col("a") != "") & (F.col("b") != "") & (F.col("a") != F.col("b"))))
+    both = pairs.select("date_parsed", "a", "b", "rate", F.lit(1).alias("direct")).unionByName(
+        pairs.select("date_parsed", F.col("b").alias("a"), F.col("a").alias("b"),
+                     (1 / F.col("rate")).alias("rate"), F.lit(0).alias("direct")))
+    rates = both.groupBy("date_parsed", "a", "b").agg(F.max_by("rate", "direct").alias("rate"))
+    first = rates.select("date_parsed", "a", F.col("b").alias("via"), F.col("rate").alias("_in"))
+    second = rates.select("date_parsed", F.col("a").alias("via"), "b", F.col("rate").alias("_out"))
+    implied = F.col("_in") * F.col("_out")
+    return (pairs.join(first, ["date_parsed", "a"]).join(second, ["date_parsed", "via", "b"])
+            .select("date_parsed", "symbol", "via", "rate", implied.alias("implied_rate"),
+                    (F.try_divide("rate", implied) - 1).alias("gap")))

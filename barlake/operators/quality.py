@@ -17,6 +17,7 @@ from barlake.schemas import LANDED_TEXT_COLUMNS
 
 LANDED_COLUMNS = LANDED_TEXT_COLUMNS + ["ingest_seq", "file_path"]
 VALUES = ["open", "high", "low", "close", "volume"]
+PARSED_VALUES = ["open_d", "high_d", "low_d", "close_d", "volume_l"]
 
 
 def distinct_rows(df: DataFrame, columns=None) -> DataFrame:
@@ -105,8 +106,14 @@ def bar_revisions(landed: DataFrame) -> DataFrame:
                                                ["close", "open", "high", "low", "volume"]]))
     bottom = F.min(F.struct(F.col("min_seq"), *[F.col(c) for c in
                                                   ["close", "open", "high", "low", "volume"]]))
-    bars = (_versions(landed).where(F.col("ts").isNotNull())
-            .groupBy("data_type", "symbol", "ts")
+    # Grouped by value at once, however many files delivered it: as many rows as
+    # there are versions of bars leave each task.
+    versions = (parsed_landed(landed).where(F.col("ts").isNotNull())
+                .groupBy("data_type", "symbol", "ts",
+                         *[F.col(c).alias(v) for c, v in zip(PARSED_VALUES, VALUES)])
+                .agg(F.count(F.lit(1)).alias("rows"), F.max("ingest_seq").alias("max_seq"),
+                     F.min("ingest_seq").alias("min_seq")))
+    bars = (versions.groupBy("data_type", "symbol", "ts")
             .agg(F.sum("rows").alias("deliveries"), F.count(F.lit(1)).alias("versions"),
                  bottom.alias("_first"), top.alias("_final")))
     return (bars.where(F.col("versions") >= 2)
@@ -118,18 +125,14 @@ def bar_revisions(landed: DataFrame) -> DataFrame:
 
 def late_bar_report(landed: DataFrame, lateness_days: float = 7) -> DataFrame:
     """Bars arriving more than ``lateness_days`` after their bar time, per symbol."""
-    counts = (landed.groupBy(asset_class("symbol").alias("data_type"), "symbol", "timestamp",
-                             "ingest_seq")
-                    .agg(F.count(F.lit(1)).alias("_n")))
-    ts = bar_time("data_type", "timestamp")
-    lag_micros = F.col("ingest_seq") - F.unix_micros(ts)
-    rows = counts.select("data_type", "symbol", "_n", ts.alias("ts"),
-                         lag_micros.alias("_lag")).where(F.col("ts").isNotNull())
+    timed = landed.select(asset_class("symbol").alias("data_type"), "symbol", "timestamp",
+                          "ingest_seq").withColumn("ts", bar_time("data_type", "timestamp"))
+    rows = timed.where(F.col("ts").isNotNull()).withColumn(
+        "_lag", F.col("ingest_seq") - F.unix_micros("ts"))
     day = 86_400_000_000
     return (rows.groupBy("data_type", "symbol")
-                .agg(F.sum("_n").alias("rows"),
-                     F.sum(F.when(F.col("_lag") > F.lit(lateness_days * day), F.col("_n"))
-                           .otherwise(0)).alias("late_rows"),
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.count_if(F.col("_lag") > F.lit(lateness_days * day)).alias("late_rows"),
                      (F.max("_lag") / F.lit(float(day))).alias("max_lag_days")))
 
 

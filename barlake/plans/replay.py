@@ -57,42 +57,32 @@ def apply_batch(spark: SparkSession, raw_rows: DataFrame, history_path: str,
 def replay_batches(spark: SparkSession, landed: DataFrame, history_path: str,
                    table_path: str, progress_path: str, run_time=None,
                    batches_per_step: int = 100, kind: str = "stocks") -> int:
-    """Replay every landed batch in ascending ``ingest_seq``; return steps applied.
+    """Replay every landed batch not yet applied, in ascending order; return the steps.
 
     A step takes about ``batches_per_step`` consecutive batches. Applying
     consecutive batches together gives the same tables as applying them one
     by one: appends commute, and the rebuild keeps the largest ``ingest_seq``
     per bar whatever the order. ``batches_per_step=1`` applies single batches.
+    The batches of a finished step are noted under ``progress_path``, so a later
+    call goes on after them and takes in whatever landed since.
     """
-    plan_path = f"{progress_path}/plan"
     done_path = f"{progress_path}/done"
-    if not path_exists(spark, plan_path):
-        seqs = landed.select("ingest_seq").distinct()
-        n_batches = seqs.count()
-        steps = max(1, math.ceil(n_batches / batches_per_step))
-        step = F.lit(0)
-        if steps > 1:
-            # Step boundaries are quantiles of the batch ids: one distributed
-            # aggregation, and one value per step reaches the driver.
-            qs = [i / steps for i in range(1, steps)]
-            bounds = seqs.agg(F.percentile_approx("ingest_seq", qs, 100_000)).first()[0]
-            step = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
-                                   lambda b: F.col("ingest_seq") > b))
-        seqs.select("ingest_seq", step.alias("step")).write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    n_steps = plan.agg(F.max("step")).first()[0]
-    if n_steps is None:
-        return 0
-    last_done = -1
+    waiting = landed.select("ingest_seq").distinct()
     if path_exists(spark, done_path):
-        last_done = spark.read.parquet(done_path).agg(F.max("step")).first()[0]
-        last_done = -1 if last_done is None else last_done
-    applied = 0
-    for step in range(last_done + 1, n_steps + 1):
-        ids = plan.where(F.col("step") == step).select("ingest_seq")
-        batch = landed.join(ids, "ingest_seq", "left_semi")
-        apply_batch(spark, batch, history_path, table_path, run_time, kind)
-        spark.createDataFrame([(step,)], "step long").write.mode("append").parquet(done_path)
-        applied += 1
-    return applied
-
+        done = spark.read.schema("ingest_seq bigint").parquet(done_path)
+        waiting = waiting.join(done, "ingest_seq", "left_anti")
+    # Steps end at quantiles of the waiting batch ids: one aggregation, and one
+    # value per step reaches the driver.
+    waiting = waiting.persist()
+    steps = math.ceil(waiting.count() / batches_per_step)
+    ends = waiting.agg(F.percentile_approx(
+        "ingest_seq", [i / steps for i in range(1, steps + 1)], 100_000)).first()[0] if steps else []
+    start = F.lit(True)
+    for end in ends:
+        ids = waiting.where(start & (F.col("ingest_seq") <= end))
+        apply_batch(spark, landed.join(ids, "ingest_seq", "left_semi"), history_path, table_path,
+                    run_time, kind)
+        ids.write.mode("append").parquet(done_path)
+        start = F.col("ingest_seq") > end
+    waiting.unpersist()
+    return len(ends)

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators.normalize import with_bar_date
-from barlake.sources.layout import route_to_partitions
+from barlake.sources.layout import spread_large_partitions
 
 PARTITIONS = ["data_type", "date_parsed"]
+ROWS_PER_FILE = 2_000_000
 
 
-def append_history(bars: DataFrame, history_path: str, files_per_partition: int = 1) -> None:
+def append_history(bars: DataFrame, history_path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Append normalised bars to the history, adding the bar date.
 
-    Each (data_type, date_parsed) partition receives ``files_per_partition``
-    new files per append (raise it when loading a large backlog at once).
+    Each (data_type, date_parsed) partition receives one new file per append,
+    or several of about ``rows_per_file`` rows, written by as many tasks.
     """
-    rows = route_to_partitions(with_bar_date(bars), PARTITIONS, files_per_partition)
+    rows = spread_large_partitions(with_bar_date(bars), PARTITIONS, rows_per_file)
     rows.write.mode("append").partitionBy(*PARTITIONS).parquet(history_path)
 
 
@@ -33,14 +34,15 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return df.select(*schemas.HISTORY_COLUMNS)
 
 
-def rewrite_history(rows: DataFrame, history_path: str, files_per_partition: int = 1) -> None:
+def rewrite_history(rows: DataFrame, history_path: str,
+                    rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace, partition by partition, the history partitions ``rows`` cover.
 
     Dynamic overwrite commits each partition's new files as a whole once the
     job's tasks are complete; partitions not covered are left alone.
     """
-    routed = route_to_partitions(rows.select(*schemas.HISTORY_COLUMNS), PARTITIONS,
-                                 files_per_partition)
+    routed = spread_large_partitions(rows.select(*schemas.HISTORY_COLUMNS), PARTITIONS,
+                                     rows_per_file)
     (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*PARTITIONS).parquet(history_path))
 

@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a working folder that the calling job made itself in this run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its filesystem (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.sources.landing import NO_TEXT
 
 
 def landed_files_stream(spark: SparkSession, landing_root: str,
@@ -15,22 +16,23 @@ def landed_files_stream(spark: SparkSession, landing_root: str,
 
     Each file is taken once (the checkpoint records it) and wholly within
     one micro-batch; files are taken oldest first. ``ingest_seq`` is cast to
-    bigint. ``file_path`` identifies the landed file: its folder when
-    ``file_identity`` is ``directory`` (the landing sink writes one file per
-    symbol-and-batch folder, so landing a batch again keeps its identity),
-    or the file itself when ``path``.
+    bigint. ``file_path`` identifies the landed file. With ``file_identity``
+    ``directory`` it is the folder and the arrival stamp that all rows of a file
+    share: a folder can hold many files of a symbol, and a file landed again,
+    under a new name, is still the same one. With ``path`` it is the file itself.
     """
     reader = (spark.readStream.schema(schemas.LANDED_CSV)
                    .option("header", "true").option("enforceSchema", "false")
                    .option("ignoreLeadingWhiteSpace", "false")
                    .option("ignoreTrailingWhiteSpace", "false")
+                   .option("nullValue", NO_TEXT)
                    .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(landing_root)
     path = F.col("_metadata.file_path")
     if file_identity == "directory":
-        path = F.regexp_replace(path, "/[^/]*$", "")
+        path = F.concat_ws("#", F.regexp_replace(path, "(/fetch=[^/]*)?/[^/]*$", ""), "ingest_seq")
     elif file_identity != "path":
         raise ValueError("file_identity must be 'directory' or 'path'")
     return df.select(*[F.col(c) for c in schemas.LANDED_TEXT_COLUMNS],

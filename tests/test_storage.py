@@ -33,7 +33,7 @@ def test_landing_round_trip_keeps_text(spark, work_dir):
     landing.land_bars(rows, root)
     back = landing.scan_landing(spark, root)
     # An empty text reads back as NULL; everything else is unchanged.
-    assert _sorted(back) == _sorted(rows.replace("", None))
+    assert _sorted(back) == _sorted(rows)
     layout = {(r.folder, r.batch_key): r.rows for r in refresh.landing_layout(spark, root).collect()}
     assert layout == {("QVX", "2025-01-02-10-00"): 2, ("AUD_CNY", "2025-01-03-10-00"): 2}
 
