@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import payloads
-from barlake.sources.landing import _CSV_WRITE, with_landing_keys
+from barlake.sources.landing import _CSV_READ, _CSV_WRITE, with_landing_keys
 from barlake.streaming.sources import payloads_stream, run_until_drained
 
 
@@ -44,9 +44,7 @@ def stream_payload_ingest(spark: SparkSession, payload_root: str, watchlist: Dat
 def read_landed_sink(spark: SparkSession, landing_root: str) -> DataFrame:
     """Rows landed by :func:`stream_payload_ingest` (committed files only)."""
     ddl = schemas.LANDED_CSV + ", folder STRING, batch STRING"
-    df = spark.read.schema(ddl).option("header", "true").option(
-        "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
-        .csv(landing_root)
+    df = spark.read.schema(ddl).options(**_CSV_READ).csv(landing_root)
     return df.withColumn("ingest_seq", F.col("ingest_seq").cast("bigint"))
 
 
