@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import pickle
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -189,6 +191,13 @@ class Codec:
         self.classes = _character_classes()
         self._forget()
 
+    def __getstate__(self) -> bytes:
+        """Compressed: the tables are mostly empty, and every worker gets a copy."""
+        return zlib.compress(pickle.dumps(self.__dict__), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.__dict__.update(pickle.loads(zlib.decompress(state)))
+
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)  # hashes of remembered words, sorted
         self.known_at = np.zeros(0, np.int64)
@@ -325,7 +334,7 @@ def codec(path: str) -> Codec:
 
 
 def shared_codec(spark: SparkSession, path: str) -> Broadcast:
-    """The compiled codec as a broadcast variable: tens of megabytes at any data size."""
+    """The compiled codec as a broadcast variable: a few megabytes at any data size."""
     return spark.sparkContext.broadcast(codec(path))
 
 
