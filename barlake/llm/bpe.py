@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import pickle
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 LONG_WORD = 64  # bytes; longer words are encoded one at a time and not remembered
 REMEMBERED_WORDS = 1_000_000  # words a worker remembers before it starts afresh
 TEXT_END = 0x110000  # no code point: marks the end of a text in a batch
+BLOCK_CHARS = 1 << 20  # characters encoded together: some 150 MB of working arrays
+BLOCK_EDGE = re.compile(r"(?<=\S) ")  # a word always starts at such a space
 
 
 def _byte_letters() -> dict[str, int]:
@@ -240,11 +243,21 @@ class Codec:
                special: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids end. Null is empty.
 
-        With ``special`` off, the names of special tokens are ordinary text.
+        With ``special`` off, the names of special tokens are ordinary text. Long
+        texts are cut between words, so that memory doesn't grow with them.
         """
+        ids, ends, total = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+        for blocks, last in _blocks(texts):
+            found, stops = self._encode_blocks(blocks, special)
+            ids.append(found)
+            ends.append(total + stops[last])
+            total += len(found)
+        return np.concatenate(ids), np.concatenate(ends)
+
+    def _encode_blocks(self, texts: list[str], special: bool) -> tuple[np.ndarray, np.ndarray]:
         parts, marks = [], []
         for text in texts:
-            for piece, end in self._pieces(text or "") if special else [(text or "", 0)]:
+            for piece, end in self._pieces(text) if special else [(text, 0)]:
                 parts.append(piece)
                 marks.append(end)
         joined = "".join(parts)
@@ -305,6 +318,24 @@ class Codec:
         return b"".join([labels[i] for i in ids.tolist()]).decode("utf-8", "replace")
 
 
+def _blocks(texts: list[str | None]) -> Iterator[tuple[list[str], list[bool]]]:
+    """Texts in groups of about ``BLOCK_CHARS``, and whether each entry ends its text."""
+    held, last, size = [], [], 0
+    for text in texts:
+        text, begin, more = text or "", 0, True
+        while more:
+            edge = BLOCK_EDGE.search(text, begin + BLOCK_CHARS)
+            more = edge is not None
+            held.append(text[begin:edge.start()] if more else text[begin:])
+            last.append(not more)
+            begin, size = edge.start() if more else begin, size + len(held[-1])
+            if size >= BLOCK_CHARS:
+                yield held, last
+                held, last, size = [], [], 0
+    if held:
+        yield held, last
+
+
 def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """start[0], start[0] + 1, ... (count[0] of them), start[1], ..."""
     return np.arange(count.sum()) + np.repeat(start - (np.cumsum(count) - count), count)
@@ -357,3 +388,15 @@ def decoded(ids: Column | str, codec_variable: Broadcast) -> Column:
             yield pd.Series([codec_variable.value.decode(i) for i in batch], dtype=object)
 
     return decode(ids)
+
+
+def encoded_and_decoded(text: Column | str, codec_variable: Broadcast) -> Column:
+    """``ids`` and the ``text`` that they decode to, from one pass in one Python worker."""
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = np.split(*codec_variable.value.encode(batch.tolist()))[:-1]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series(
+                [codec_variable.value.decode(i) for i in ids], dtype=object)})
+
+    return both(text)

@@ -79,13 +79,11 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its tokens and of their decoded text."""
-    codec = byte_bpe(spark)
-    encoded = _table(spark, data_dir, "documents").select(
-        "doc_id", bpe.encoded("text", codec).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", codec), 256).alias("decoded_sha256"))
+    both = bpe.encoded_and_decoded("text", byte_bpe(spark))
+    return _table(spark, data_dir, "documents").select("doc_id", both.alias("r")).select(
+        "doc_id", F.size("r.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("r.text", 256).alias("decoded_sha256"))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def test_forgotten_words_are_encoded_again(library, monkeypatch):
         assert_same(library, ["some words to learn and then forget", "other words"])
 
 
+@pytest.mark.parametrize("chars", (1, 7))
+def test_texts_cut_into_blocks(library, monkeypatch, chars):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", chars)
+    assert_same(library, ODD_TEXTS)
+    test_random_texts(library)
+
+
 def test_special_names_can_be_ordinary_text():
     ids, _ = bpe.codec(PATH).encode(["<|endoftext|>"], special=False)
     assert 50256 not in ids and bpe.codec(PATH).decode(ids) == "<|endoftext|>"
@@ -62,4 +69,6 @@ def test_columns_take_nulls_and_empty_tables(spark):
     found = {r.id: (len(r.ids), r.text) for r in
              encoded.select("id", "ids", bpe.decoded("ids", codec).alias("text")).collect()}
     assert found == {1: (0, ""), 2: (0, ""), 3: (2, "two words")}
-    assert encoded.where("id > 3").count() == 0
+    both = rows.select("id", bpe.encoded_and_decoded("text", codec).alias("r"))
+    assert {r.id: (len(r.ids), r.text) for r in both.select("id", "r.*").collect()} == found
+    assert encoded.where("id > 3").count() == both.where("id > 3").count() == 0
