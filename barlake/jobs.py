@@ -17,8 +17,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import (approx, averages, clean, equity, fx, normalize, payloads,
-                               quality, series)
-from barlake.plans import backfill, refresh, replay
+                               quality, series, versions)
+from barlake.plans import backfill, fetching, publish, refresh, replay
 from barlake.session import run_folder, use_utc
 from barlake.sources import clean_tables, history, landing, tables
 
@@ -152,6 +152,12 @@ def symbol_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _read(spark, data_dir, "watchlist"))
 
 
+def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and day of the next fetch of every watched request."""
+    return fetching.fetch_plan(_read(spark, data_dir, "watchlist"), _read(spark, data_dir, "payloads"),
+                               f"{run_folder(spark, 'fetch-plan')}/requests")
+
+
 def _ingest(spark, data_dir, parse) -> DataFrame:
     work = run_folder(spark, "ingest")
     parsed = parse(_read(spark, data_dir, "payloads"), _read(spark, data_dir, "watchlist"))
@@ -229,6 +235,36 @@ def history_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.history_load_report(_read(spark, data_dir, "bars_history"))
 
 
+def ingest_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ingest_delay_report(_read(spark, data_dir, "landed_bars"),
+                                       _read(spark, data_dir, "bars_history"))
+
+
+def landing_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare landed bars with history; store those to load again; return the counts."""
+    work = run_folder(spark, "reconciliation")
+    versions.compare_landed(_normalized_landed(spark, data_dir), _read(spark, data_dir, "bars_history")
+                            ).write.parquet(f"{work}/compared")
+    compared = spark.read.parquet(f"{work}/compared")
+    versions.bars_to_reload(compared).write.parquet(f"{work}/reload")
+    return versions.reconciliation(compared)
+
+
+def bar_version_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the versions of all bars and read them back."""
+    path = f"{run_folder(spark, 'versions')}/bar_versions"
+    versions.bar_versions(_read(spark, data_dir, "bars_history")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both clean tables by month under their names; list what they hold."""
+    _read(spark, data_dir, "bars_history").createOrReplaceTempView("bars_history")
+    names = ("stocks_clean", "forex_clean")
+    publish.publish_clean_tables(spark, "bars_history", *names, run_folder(spark, "published"))
+    return publish.published_periods(spark, *names)
+
+
 # Chart series -------------------------------------------------------------
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,6 +303,10 @@ def return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.return_volatility(series.daily_series(_series(spark, data_dir)))
 
 
+def year_percentile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.year_percentile_daily(series.daily_series(_series(spark, data_dir)))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.max_drawdown(_series(spark, data_dir))
 
@@ -306,6 +346,10 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.intraday_volume_profile(_stocks(spark, data_dir))
 
 
+def intraday_return_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return equity.intraday_return_heatmap(_stocks(spark, data_dir))
+
+
 def performance_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.performance_vs_index(equity.daily_bars_equity(_stocks(spark, data_dir)),
                                        CHART_FIRST_DATE, CHART_LAST_DATE, INDEX_SYMBOL)
@@ -344,6 +388,12 @@ def fx_asof_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.fx_asof_daily_rates(_forex(spark, data_dir))
 
 
+def equity_return_in_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equity returns as seen from every currency with a dollar rate."""
+    return fx.equity_return_in_currency(equity.daily_bars_equity(_stocks(spark, data_dir)),
+                                        _forex(spark, data_dir))
+
+
 # Approximate summaries --------------------------------------------------------
 
 def approx_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

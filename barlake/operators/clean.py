@@ -59,11 +59,12 @@ def stocks_clean(history: DataFrame) -> DataFrame:
 
 
 def forex_clean(history: DataFrame,
-                formats: tuple[str, ...] = FOREX_TIME_FORMATS) -> DataFrame:
+                formats: tuple[str, ...] = FOREX_TIME_FORMATS,
+                rate_column: str = "low") -> DataFrame:
     """Clean FX table from history rows.
 
     FX rows; the time is the first of ``formats`` that fits; one row per
-    (symbol, time). The rate is the bar's low; volume is dropped.
+    (symbol, time). The rate is the bar's ``rate_column``; volume is dropped.
     """
     ts = F.coalesce(*[parse_time("timestamp", f) for f in formats])
     rows = (history.where(F.col("data_type") == "forex")
@@ -71,6 +72,6 @@ def forex_clean(history: DataFrame,
     kept = latest_delivery(rows, ["symbol", "ts"], FOREX_ORDER)
     return kept.select(
         "symbol", F.col("ts").alias("local_timestamp"), F.to_date("ts").alias("date_parsed"),
-        F.col("low").alias("exchange_rate"), F.col("high").alias("high_price"),
+        F.col(rate_column).alias("exchange_rate"), F.col("high").alias("high_price"),
         F.col("open").alias("open_price"), F.col("close").alias("close_price"),
     ).select(*FOREX_CLEAN_COLUMNS)

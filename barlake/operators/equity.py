@@ -80,6 +80,20 @@ def intraday_volume_profile(stocks: DataFrame) -> DataFrame:
                         F.when(total != 0, F.col("_vol") / total).alias("volume_share"))
 
 
+def intraday_return_heatmap(stocks: DataFrame) -> DataFrame:
+    """Mean return within a bar, per weekday (1 = Monday) and time slot.
+
+    A bar's return runs from its own open to its close, so moves overnight or
+    over missing bars don't count.
+    """
+    ret = F.col("close") / F.col("open") - 1
+    return (_timed(stocks).where((F.col("open") > 0) & (F.col("close") > 0))
+            .groupBy("symbol", (F.weekday("timestamp") + 1).alias("weekday"),
+                     F.date_format("timestamp", "HH:mm").alias("slot"))
+            .agg(F.count(F.lit(1)).alias("bars"), F.avg(ret).alias("mean_return"),
+                 F.avg(F.abs(ret)).alias("mean_abs_return")))
+
+
 def performance_vs_index(daily_bars: DataFrame, first_date, last_date,
                          index_symbol: str = "QVX") -> DataFrame:
     """Each equity's return over the range against the index fund's return."""

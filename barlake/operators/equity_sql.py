@@ -56,3 +56,8 @@ TOP_MOVERS_DAILY = f"""WITH {CLEAN_CTES}, d AS (
   FROM r WHERE ret < 0 AND symbol IS NOT NULL
 )
 SELECT date_parsed, direction, CAST(rank AS INTEGER) AS rank, symbol, ret FROM g WHERE rank <= 5"""
+
+INTRADAY_RETURN_HEATMAP = f"""WITH {CLEAN_CTES}
+SELECT symbol, isodow("timestamp") AS weekday, strftime("timestamp", '%H:%M') AS slot, COUNT(*) AS bars,
+       AVG(close / open - 1) AS mean_return, AVG(abs(close / open - 1)) AS mean_abs_return
+FROM stocks_clean WHERE "timestamp" IS NOT NULL AND open > 0 AND close > 0 GROUP BY ALL"""

@@ -107,6 +107,34 @@ def fx_asof_daily_rates(forex: DataFrame) -> DataFrame:
         F.datediff("date_parsed", F.col("_src.date_parsed")).cast("int").alias("carried_days"))
 
 
+def equity_return_in_currency(daily_bars: DataFrame, forex: DataFrame,
+                              base_currency: str = "USD") -> DataFrame:
+    """Equity returns for investors in other currencies, split into price and rate parts.
+
+    ``daily_bars`` are priced in ``base_currency``. A rate holds until the currency's
+    next one, so rates are first spread over the calendar (one row per currency and
+    day) and then joined on the date. Returns count from the first day with a rate.
+    """
+    closes = daily_bars.where(F.col("close") > 0).select("symbol", "date_parsed", "close")
+    currency = F.substr("symbol", F.lit(len(base_currency) + 2))
+    rates = (forex.where(F.col("local_timestamp").isNotNull() & (F.col("exchange_rate") > 0)
+                         & F.startswith("symbol", F.lit(f"{base_currency}/")))
+             .select(currency.alias("currency"), "date_parsed", "local_timestamp", "exchange_rate")
+             .where((F.col("currency") != "") & ~F.contains("currency", F.lit("/")))
+             .groupBy("currency", "date_parsed")
+             .agg(F.max_by("exchange_rate", "local_timestamp").alias("rate")))
+    last_day = closes.select(F.max("date_parsed")).scalar()
+    following = F.lead("date_parsed").over(Window.partitionBy("currency").orderBy("date_parsed"))
+    until = F.coalesce(F.date_sub(following, 1), F.greatest("date_parsed", last_day))
+    daily_rates = rates.withColumn("_until", until).select(
+        "currency", "rate", F.explode(F.sequence("date_parsed", "_until")).alias("date_parsed"))
+    first = Window.partitionBy("symbol", "currency").orderBy("date_parsed")
+    rows = closes.join(daily_rates, "date_parsed").withColumn("value", F.col("close") * F.col("rate"))
+    growth = [(F.col(c) / F.first(c).over(first) - 1).alias(name) for c, name in (
+        ("close", "price_return"), ("rate", "fx_return"), ("value", "total_return"))]
+    return rows.select("symbol", "date_parsed", "currency", "close", "rate", "value", *growth)
+
+
 def fx_cross_rate_check(daily: DataFrame) -> DataFrame:
     """The gap between each pair's rate and the rate implied through a third currency.
 

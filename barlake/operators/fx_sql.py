@@ -40,3 +40,21 @@ FX_MISSING_DAYS = f"""WITH {CLEAN_CTES}, d AS (
 SELECT symbol, missing_date,
        CAST(COUNT(*) OVER (PARTITION BY symbol, island) AS INTEGER) AS run_length
 FROM n"""
+
+EQUITY_RETURN_IN_CURRENCY = f"""WITH {CLEAN_CTES}, c AS (
+  SELECT symbol, date_parsed, first(close ORDER BY "timestamp" DESC) AS close
+  FROM stocks_clean WHERE "timestamp" IS NOT NULL GROUP BY ALL HAVING close > 0
+), r AS (
+  SELECT symbol[5:] AS currency, date_parsed, arg_max(exchange_rate, local_timestamp) AS rate
+  FROM forex_clean
+  WHERE local_timestamp IS NOT NULL AND exchange_rate > 0 AND regexp_full_match(symbol, 'USD/[^/]+')
+  GROUP BY ALL
+), v AS (
+  SELECT c.symbol, c.date_parsed, r.currency, c.close, arg_max(r.rate, r.date_parsed) AS rate
+  FROM c JOIN r ON r.date_parsed <= c.date_parsed GROUP BY ALL
+)
+SELECT symbol, date_parsed, currency, close, rate, close * rate AS value,
+       close / first_value(close) OVER w - 1 AS price_return,
+       rate / first_value(rate) OVER w - 1 AS fx_return,
+       close * rate / first_value(close * rate) OVER w - 1 AS total_return
+FROM v WINDOW w AS (PARTITION BY symbol, currency ORDER BY date_parsed)"""

@@ -223,6 +223,23 @@ def stale_symbols(stocks: DataFrame, forex: DataFrame, max_gap_days: int = 3) ->
                  .where(F.col("days_behind") > max_gap_days))
 
 
+def ingest_delay_report(landed: DataFrame, history: DataFrame) -> DataFrame:
+    """Per batch (arrival stamp), the time until a history load first took it.
+
+    Batches that no load has taken yet have a NULL delay.
+    """
+    never = F.lit(None).cast("timestamp")
+    rows = (landed.select("ingest_seq", F.lit(True).alias("_landed"), never.alias("ingestion_time"))
+            .unionByName(history.select("ingest_seq", F.lit(False).alias("_landed"), "ingestion_time")))
+    return (rows.groupBy("ingest_seq")
+                .agg(F.count_if("_landed").alias("landed_rows"),
+                     F.count_if(~F.col("_landed")).alias("history_rows"),
+                     F.min("ingestion_time").alias("loaded_at"))
+                .select("ingest_seq", F.timestamp_micros("ingest_seq").alias("fetched_at"),
+                        "landed_rows", "history_rows", "loaded_at",
+                        ((F.unix_micros("loaded_at") - F.col("ingest_seq")) / 1e6).alias("delay_seconds")))
+
+
 def history_load_report(history: DataFrame) -> DataFrame:
     """Per load (ingestion_time): rows, distinct bar keys, new keys, repeats, running total."""
     keys = ["data_type", "symbol", "timestamp"]

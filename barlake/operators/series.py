@@ -194,6 +194,21 @@ def return_volatility(daily: DataFrame, days: int = 20) -> DataFrame:
         F.when(F.count("ret").over(w) >= days, F.stddev_samp("ret").over(w)).alias("vol_20"))
 
 
+def year_percentile_daily(daily: DataFrame) -> DataFrame:
+    """How low each day's last value stands among those of the year up to that day.
+
+    ``percentile`` is the share of the year's days at or below the value: 1 at a
+    high. The year is the 365 calendar days that end with the day.
+    """
+    year = Window.partitionBy(*SERIES).orderBy(F.unix_date("date_parsed")).rangeBetween(-364, 0)
+    rows = daily.select(*SERIES, "date_parsed", F.col("last_value").alias("value"),
+                        F.collect_list("last_value").over(year).alias("_year"))
+    at_or_below = F.size(F.filter("_year", lambda v: v <= F.col("value")))
+    return rows.select(*SERIES, "date_parsed", "value", F.size("_year").alias("days"),
+                       F.array_min("_year").alias("year_low"), F.array_max("_year").alias("year_high"),
+                       (at_or_below / F.size("_year")).alias("percentile"))
+
+
 def max_drawdown(series: DataFrame) -> DataFrame:
     """Largest fall from a running peak, with the peak and trough times.
 

@@ -129,3 +129,12 @@ SELECT data_type, symbol, COUNT(*) AS points, regr_slope(y, x) AS slope_per_day,
        regr_intercept(y, x) AS intercept,
        CASE WHEN var_pop(y) > 0 THEN corr(x, y) * corr(x, y) END AS r2
 FROM p GROUP BY ALL HAVING MIN(x) < MAX(x)"""
+
+YEAR_PERCENTILE_DAILY = f"""WITH {CLEAN_CTES}, d AS (
+  SELECT data_type, symbol, date_parsed, arg_max(value, ts) AS value FROM series GROUP BY ALL
+)
+SELECT a.data_type, a.symbol, a.date_parsed, a.value, COUNT(*) AS days, MIN(b.value) AS year_low,
+       MAX(b.value) AS year_high, COUNT(*) FILTER (b.value <= a.value) / COUNT(*) AS percentile
+FROM d a JOIN d b ON a.data_type = b.data_type AND a.symbol IS NOT DISTINCT FROM b.symbol
+  AND b.date_parsed BETWEEN a.date_parsed - 364 AND a.date_parsed
+GROUP BY ALL"""

@@ -6,7 +6,7 @@ queries' default parameters. Tests run it next to the Spark job and compare.
 
 from __future__ import annotations
 
-from barlake.operators import clean_sql, equity_sql, fx_sql, quality_sql, series_sql
+from barlake.operators import clean_sql, equity_sql, fx_sql, quality_sql, series_sql, versions_sql
 
 STATEMENTS = {
     "build_stocks_clean": clean_sql.BUILD_STOCKS_CLEAN,
@@ -44,4 +44,10 @@ STATEMENTS = {
     "approx_top_symbols": quality_sql.APPROX_TOP_SYMBOLS,
     "fx_asof_daily_rates": fx_sql.FX_ASOF_DAILY_RATES,
     "fx_missing_days": fx_sql.FX_MISSING_DAYS,
+    "equity_return_in_currency": fx_sql.EQUITY_RETURN_IN_CURRENCY,
+    "intraday_return_heatmap": equity_sql.INTRADAY_RETURN_HEATMAP,
+    "year_percentile_daily": series_sql.YEAR_PERCENTILE_DAILY,
+    "bar_version_table": versions_sql.BAR_VERSION_TABLE,
+    "landing_history_reconciliation": versions_sql.LANDING_HISTORY_RECONCILIATION,
+    "ingest_delay_report": versions_sql.INGEST_DELAY_REPORT,
 }

@@ -35,6 +35,28 @@ def _new_files(spark: SparkSession, batch: DataFrame, files_log: str) -> DataFra
     return rows
 
 
+def _batch_time(spark: SparkSession, note: str) -> tuple[_dt.datetime, bool]:
+    """The time of a micro-batch, and whether an earlier attempt has noted it."""
+    if path_exists(spark, f"{note}/_SUCCESS"):
+        return spark.read.parquet(note).first()[0].astimezone(_dt.timezone.utc), True
+    now = _dt.datetime.now(_dt.timezone.utc)
+    spark.range(1).select(F.lit(now).alias("batch_time")).write.mode("overwrite").parquet(note)
+    return now, False
+
+
+def _not_yet_appended(spark: SparkSession, bars: DataFrame, history_path: str) -> DataFrame:
+    """``bars`` without the rows that a failed attempt at the same batch left in history.
+
+    They carry the batch's own time stamp; repeats are subtracted one for one.
+    """
+    if not path_exists(spark, history_path):
+        return bars
+    stamps = bars.select("ingest_seq", "ingestion_time").distinct()
+    left = history.read_history(spark, history_path).join(
+        stamps, ["ingest_seq", "ingestion_time"], "left_semi")
+    return bars.exceptAll(left.select(bars.columns))
+
+
 def take_files(spark: SparkSession, batch: DataFrame, batch_id: int, history_path: str,
                files_log: str, after_append=None) -> dict[str, list]:
     """Append the new files of one micro-batch to history and log them as taken.
@@ -43,16 +65,18 @@ def take_files(spark: SparkSession, batch: DataFrame, batch_id: int, history_pat
     included). ``after_append(touched)`` runs before the files are logged,
     so that work depending on the batch (rebuilding clean dates) is redone
     if the batch is retried: a batch that failed before its log write takes
-    its files again. ``ingestion_time`` is the micro-batch's time, or the
+    its files again, and appends only the rows that history still lacks.
+    ``ingestion_time`` is the micro-batch's time, noted before the append, or the
     file's arrival time when that is later, so it is never earlier than the
     file's ingest_seq and is the same for every row of a file.
     """
-    now = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
+    now, retried = _batch_time(spark, f"{files_log}_begun/{batch_id}")
     rows = _new_files(spark, batch, files_log)
     stamp = F.greatest(F.lit(now).cast("timestamp"), F.timestamp_micros("ingest_seq"))
     bars = (normalize.normalize_bars(rows, None, carry=["file_path"])
                      .withColumn("ingestion_time", stamp).persist())
-    history.append_history(bars.drop("file_path"), history_path)
+    fresh = bars.drop("file_path")
+    history.append_history(_not_yet_appended(spark, fresh, history_path) if retried else fresh, history_path)
     dated = normalize.with_bar_date(bars.drop("file_path"))
     touched: dict[str, list] = {"equity": [], "forex": []}
     # Bounded by the calendar span of the batch, not by its row count.
