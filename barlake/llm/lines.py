@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.workers import stored
+from barlake.llm.workers import join_groups, stored
 
 WINDOW_LINES = 3
 
@@ -45,9 +45,10 @@ def without_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: s
     runs = stored(_runs(documents.where(F.col(doc_id).isNotNull()), doc_id, text, window_lines),
                   "line-runs")
     # Each task first sums up its own runs, so a run in every document shuffles few rows.
-    repeated = runs.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.min(F.struct("_doc", "line")).alias("kept")).where("n > 1")
-    covered = (runs.join(repeated.drop("n"), keys)
+    repeated = stored(runs.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.min(F.struct("_doc", "line")).alias("kept")).where("n > 1"),
+        "repeated-runs")
+    covered = (join_groups(runs, repeated, keys)
                .where(F.struct("_doc", "line") != F.col("kept"))
                .groupBy("_doc").agg(F.collect_set("line").alias("starts"))
                .select("_doc", F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.session import run_folder
 
@@ -12,6 +13,9 @@ from barlake.session import run_folder
 # enough that a worker holds some tens of megabytes at a time.
 BATCH_ROWS = 1000
 
+# Groups with more than this share of the rows are split before a join.
+HOT_SHARE = 0.001
+
 
 def prepare(spark: SparkSession, batch_rows: int = BATCH_ROWS) -> SparkSession:
     """Bound Arrow batches, and let local Python workers import this package.
@@ -37,3 +41,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with facts about their groups, however large a group is.
+
+    ``groups`` is a stored table with one row per key and the number ``n`` of its
+    rows. Groups with more than ``HOT_SHARE`` of the rows are dealt into pieces of
+    about that size, each joined by itself. There are fewer than 1 / ``HOT_SHARE``
+    such groups, so their keys can be broadcast.
+    """
+    most = max(1.0, float(groups.agg(F.sum("n")).first()[0] or 0) * HOT_SHARE)
+    pieces = F.ceil(F.col("n") / most).cast("int")
+    hot = groups.where(F.col("n") > most).select(*keys, pieces.alias("_pieces"))
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("_piece", F.pmod(
+        F.xxhash64(*rows.columns), F.coalesce("_pieces", F.lit(1))).cast("int")).drop("_pieces")
+    split = groups.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.when(
+        F.col("n") > most, pieces - 1).otherwise(0))))
+    return dealt.join(split, [*keys, "_piece"], how).drop("_piece")
