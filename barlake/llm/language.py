@@ -14,6 +14,7 @@ from barlake.llm.workers import prepare
 TRAINING_TEXTS = 4000  # most texts that a model learns from
 CUTS = 4  # passages taken from each of them
 SPAN = 64  # bytes read at a stretch
+LAST_HASH = (1 << 63) - 1
 UNKNOWN = "und"
 
 
@@ -136,34 +137,35 @@ def train(documents: DataFrame, text: str = "text", lang: str = "lang",
           training_texts: int = TRAINING_TEXTS) -> ByteTagger:
     """Fit a tagger on passages of up to ``training_texts`` texts with a language.
 
-    The texts are chosen by a hash of their content, so the same corpus gives the
-    same model. Without any such text the model knows no language.
+    Every language has an equal share of them, and at least one: of its distinct
+    texts, those with the smallest hashes. So the same texts give the same model,
+    however often and in what order they are stored. Without any such text the
+    model knows no language.
     """
-    prepare(documents.sparkSession)
-
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text_, lang_ in zip(batch["text"], batch["lang"]):
-                data = text_.encode("utf-8", "surrogatepass")
-                for k in range(CUTS):
-                    at = max(0, len(data) - SPAN) * k // (CUTS - 1)
-                    rows.append((lang_, data[at:at + SPAN]))
-            yield pd.DataFrame(rows, columns=["lang", "passage"])
-
-    rows = (documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-            .where(F.length("text") > 0).withColumn("order", F.xxhash64("text"))
-            .where(F.pmod("order", F.lit(1024)) < _share(documents, training_texts))
-            .select("lang", "text").limit(training_texts)
-            .mapInPandas(passages, "lang string, passage binary").toPandas())
+    spark = prepare(documents.sparkSession)
+    labelled = (documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+                .where(F.length("text") > 0)
+                .withColumn("order", F.shiftrightunsigned(F.xxhash64("text"), 1)))
+    languages = labelled.groupBy("lang").agg(
+        F.approx_count_distinct("order").alias("n"), F.min("order").alias("first")).collect()
+    if not languages:
+        return ByteTagger([])
+    share = max(1, training_texts // len(languages))
+    # Hashes are spread evenly, so a bound on them leaves about twice the share to sort.
+    bounds = spark.createDataFrame(
+        [(r["lang"], max(r["first"], LAST_HASH * min(r["n"], 2 * share + 50) // r["n"]))
+         for r in languages], "lang string, bound long")
+    data = F.col("text").cast("binary")
+    spare = F.greatest(F.length(data) - SPAN, F.lit(0))
+    passages = F.array(*[F.substring(data, F.floor(spare * k / (CUTS - 1)).cast("int") + 1, F.lit(SPAN))
+                         for k in range(CUTS)])
+    # Each task first drops its own copies, so a text in every row shuffles few rows.
+    rows = (labelled.join(F.broadcast(bounds), "lang").where("order <= bound")
+            .select("lang", "order", passages.alias("passage")).distinct().toPandas())
+    rows = rows.sort_values(["lang", "order"]).groupby("lang").head(share).explode("passage")
     rows = rows.sort_values(["lang", "passage"], kind="stable")
     return ByteTagger(sorted(rows["lang"].unique())).fit(
-        [bytes(p) for p in rows["passage"]], rows["lang"].tolist()) if len(rows) else ByteTagger([])
-
-
-def _share(documents: DataFrame, wanted: int) -> int:
-    """How many 1024ths of the rows give about twice the wanted number."""
-    return min(1024, 1 + 2048 * wanted // max(1, documents.count()))
+        [bytes(p) for p in rows["passage"]], rows["lang"].tolist())
 
 
 def identified(text: Column | str, model: ByteTagger) -> Column:

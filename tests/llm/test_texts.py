@@ -121,6 +121,22 @@ def test_languages_of_held_out_texts(spark):
         F.col("l.lang_pred") != "und").count() == 0
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    # Made-up texts, stored language by language: many copies, two rare languages, and unlabelled rows.
+    rows = ([("copied", "a")] * 1000 + [(f"text {k}", "a") for k in range(1000)]
+            + [(f"rare {k}", "b") for k in range(3)] + [("single", "c")]
+            + [(f"unlabelled {k}", None) for k in range(5000)])
+    learned = []
+    monkeypatch.setattr(language.ByteTagger, "fit", lambda model, passages, labels: (
+        learned.append(sorted(set(zip(labels, passages)))), model)[1])
+    table = spark.createDataFrame(rows, "text string, lang string")
+    for stored in (table.coalesce(1), table.orderBy(F.desc("text"))):
+        assert language.train(stored, training_texts=60).languages == ["a", "b", "c"]
+    assert learned[0] == learned[1]
+    texts = [{p for x, p in learned[0] if x == name} for name in "abc"]
+    assert [len(t) for t in texts] == [20, 3, 1]
+
+
 def test_token_files_are_counted_across_blocks(spark, work_dir):
     texts = [None, "", prose(1), "a", "<|endoftext|>", prose(2), ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
