@@ -144,7 +144,7 @@ def packed_sequences(documents: DataFrame, codec: Broadcast, window: int = 2048,
     in exactly one piece. Each task plans about ``CHUNK_TOKENS`` at a time and
     nothing is shuffled; a sequence is shorter than the window only at the end of a
     chunk, and its length is then a power of two. Rows with equal ids are packed as
-    separate documents; other columns are ignored.
+    separate documents, and null ids stay null; other columns are ignored.
     """
     prepare(documents.sparkSession)
     strategies = combinations_filling(BINS, DEPTH)
@@ -157,7 +157,8 @@ def packed_sequences(documents: DataFrame, codec: Broadcast, window: int = 2048,
             ids, ends = codec.value.encode(batch["text"].tolist())
             ids = np.insert(ids, ends, end_of_document).astype("<u4")
             ends = ends + np.arange(1, len(ends) + 1)
-            held.append((batch["doc_id"].to_numpy(), ids, np.diff(ends, prepend=0)))
+            held.append((batch["doc_id"].to_numpy(), batch["unnamed"].to_numpy(bool), ids,
+                         np.diff(ends, prepend=0)))
             size += len(ids)
             if size >= CHUNK_TOKENS:
                 out = _packed(held, window, strategies, first)
@@ -166,18 +167,22 @@ def packed_sequences(documents: DataFrame, codec: Broadcast, window: int = 2048,
         if size:
             yield _packed(held, window, strategies, first)
 
-    return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+    # A null among the ids would turn a batch of them into floats, which round large ones.
+    named = documents.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"),
+                             F.col(doc_id).isNull().alias("unnamed"), F.col(text).alias("text"))
+    return named.mapInPandas(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, "
               "sequence_id long, offset long")
 
 
 def _packed(held: list[tuple], window: int, strategies: np.ndarray, first: int) -> pd.DataFrame:
-    names, ids, lengths = (np.concatenate(part) for part in zip(*held))
+    names, unnamed, ids, lengths = (np.concatenate(part) for part in zip(*held))
     begin = np.cumsum(lengths) - lengths
     pieces = np.array(plan_pieces(lengths, window, strategies), np.int64)
     document, start, length, sequence, offset = pieces.T
     at = begin[document] + start
     return pd.DataFrame({
-        "doc_id": names[document], "start": start, "length": length,
+        "doc_id": pd.arrays.IntegerArray(names[document].astype(np.int64), unnamed[document]),
+        "start": start, "length": length,
         "ids": [ids[a:b].tobytes() for a, b in zip(at.tolist(), (at + length).tolist())],
         "doc_tokens": lengths[document], "sequence_id": first + sequence, "offset": offset})

@@ -25,9 +25,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar fingerprints."""
-    groups = simhash.simhash_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of similar fingerprints: the one with the smallest id.
+
+    Rows are told apart by number, so of a repeated row one stays, and different texts
+    with equal ids all stay. Rows with a null id are compared like the others but come
+    last: one of them stays only where no row of the group has an id.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = simhash.simhash_groups(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

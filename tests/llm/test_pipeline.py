@@ -33,6 +33,23 @@ def test_stages_take_effect(spark):
     assert {r.doc_id for r in docs.collect()} == set(left["passage dedup"])
 
 
+def test_repeated_rows_and_null_ids_pass_all_stages(spark):
+    # Made-up texts: a repeated row, two texts with one id, and texts without an id, one of them repeated.
+    large = 2 ** 53 + 1
+    rows = [(large, prose(1)), (large, prose(1)), (4, prose(2)), (4, prose(3)), (None, prose(4)),
+            (None, prose(5)), (None, prose(5)), (None, prose(6)), (7, prose(6))]
+    docs = spark.createDataFrame([(k, t, "en", None, len(t)) for k, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs.coalesce(1), ""), "pipeline-test")
+        if name == "passage dedup":
+            found = [(r.doc_id, r.text) for r in docs.collect()]
+            wanted = [(large, prose(1)), (4, prose(2)), (4, prose(3)), (None, prose(4)), (None, prose(5)),
+                      (7, prose(6))]
+            assert sorted(found, key=str) == sorted(wanted, key=str)
+    assert {r.doc_id for r in docs.collect()} == {large, 4, None, 7}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
