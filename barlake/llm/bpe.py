@@ -189,6 +189,9 @@ class Codec:
             merges.append((vocabulary[a], vocabulary[b], vocabulary[a + b]))
         self.automaton = Automaton(tokens, merges)
         self.special = [(t["content"], t["id"]) for t in model.get("added_tokens", [])]
+        self.special_marks = {t: 1 + k for k, (t, _) in enumerate(self.special)}
+        longest_first = sorted(self.special_marks, key=len, reverse=True)
+        self.special_names = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.labels = dict(enumerate(self.automaton.token_bytes)) | {
             n: t.encode() for t, n in self.special}
         self.classes = _character_classes()
@@ -209,12 +212,8 @@ class Codec:
 
     def _pieces(self, text: str) -> list[tuple[str, int]]:
         """The text cut at special tokens: each piece, and what ends it."""
-        for k, (special, _) in enumerate(self.special):
-            if special in text:
-                before, after = text.split(special, 1)
-                return [*self._pieces(before)[:-1], (self._pieces(before)[-1][0], 1 + k),
-                        *self._pieces(after)]
-        return [(text, 0)]
+        parts = self.special_names.split(text)  # texts and special tokens by turns
+        return list(zip(parts[::2], [*map(self.special_marks.get, parts[1::2]), 0]))
 
     def _word_starts(self, points: np.ndarray) -> np.ndarray:
         """Where pre-tokenization splits: at runs of letters, numbers, other signs and

@@ -37,6 +37,10 @@ def test_odd_texts(library):
     assert_same(library, ODD_TEXTS)
 
 
+def test_thousands_of_special_tokens_in_a_text(library):
+    assert_same(library, ["<|endoftext|>" * 5000, "a b<|endoftext|> \n" * 5000, "after"])
+
+
 def test_random_texts(library):
     pick = random.Random(1)
     for letters in ("ab'srtevlmd  \n\t1é$<| ", "aeinorst h"):
