@@ -11,10 +11,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import (boosted_quality, bpe, language, lattice, lines, packing, passages,
-                         quality_rules, simhash)
+from barlake.llm import (boosted_quality, bpe, divergence, fill_middle, language, lattice, lines, packing,
+                         passages, quality_rules, simhash, url_filter)
 from barlake.llm.workers import prepare
 
+# Verdict on pages by host and path; the longest fitting rule counts.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
@@ -94,3 +98,21 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = documents.select("doc_id", held_out.alias("held_out"),
                               boosted_quality.quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, judged by its URL."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents rearranged for filling in the middle; digests stand for the texts."""
+    done = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return done.withColumn("r", fill_middle.digests("output", "form")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "r.*")
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
