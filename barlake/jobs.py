@@ -161,7 +161,8 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark, data_dir, parse) -> DataFrame:
     work = run_folder(spark, "ingest")
     parsed = parse(_read(spark, data_dir, "payloads"), _read(spark, data_dir, "watchlist"))
-    return refresh.ingest_and_land(spark, parsed, f"{work}/landing", f"{work}/rejects")
+    refresh.ingest_and_land(parsed, f"{work}/landing", f"{work}/rejects")
+    return landing.scan_landing(spark, f"{work}/landing")
 
 
 def ingest_equity_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

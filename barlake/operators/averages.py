@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Wide enough for prices below 10^20 and sums of very many of them, with
-# 18 fractional digits: far below the resolution of a double near a price.
+# 18 fractional digits: far more than a price is quoted with.
 EXACT_SUM_TYPE = "decimal(38,18)"
 
 
 def exact_mean(c: str) -> Column:
-    """Mean of the non-NULL values, summed as a decimal and rounded once.
+    """Mean of the non-NULL values, summed exactly as a decimal.
 
     A double ``avg`` depends on the order of additions, so it changes in its
     last digits with partitioning. A decimal sum is associative, so the
@@ -20,7 +20,8 @@ def exact_mean(c: str) -> Column:
     """
     exact = F.col(c).try_cast(EXACT_SUM_TYPE)
     fits = F.count_if(F.col(c).isNotNull() & exact.isNull()) == 0
-    mean = F.try_divide(F.try_sum(exact), F.count(c)).cast("double")
+    # A decimal quotient would keep too few digits of a very small mean.
+    mean = F.try_divide(F.try_sum(exact).cast("double"), F.count(c))
     return F.coalesce(F.when(fits, mean), F.avg(c))
 
 

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 SERIES = ["data_type", "symbol"]
 
+# 2020-01-01, in days since 1970.
+NEAR_DAY = 18262
+
 
 def _date(value) -> Column:
     if isinstance(value, Column):
@@ -244,9 +247,13 @@ def yearly_high_low(series: DataFrame) -> DataFrame:
 
 
 def trend_slope(series: DataFrame, first_date=None, last_date=None) -> DataFrame:
-    """Least-squares line of value against time (days since 1970) per series."""
+    """Least-squares line of value against time (days since 1970) per series.
+
+    The line is fitted against days from ``NEAR_DAY``: counted from 1970, the days
+    would be large next to their spread, and the last digits would be lost.
+    """
     rows = filter_range(series.withColumn("_d", F.to_date("ts")), first_date, last_date, "_d")
-    x = (F.unix_micros("ts") / F.lit(86_400_000_000.0)).alias("x")
+    x = (F.unix_micros("ts") / F.lit(86_400_000_000.0) - NEAR_DAY).alias("x")
     pts = rows.select(*SERIES, x, F.col("value").alias("y"))
     out = (pts.groupBy(*SERIES)
               .agg(F.count(F.lit(1)).alias("points"),
@@ -257,7 +264,8 @@ def trend_slope(series: DataFrame, first_date=None, last_date=None) -> DataFrame
                    F.var_pop("y").alias("_vy")))
     # Two distinct x exist exactly when the smallest and largest differ.
     return (out.where(F.col("_x0") < F.col("_x1"))
-               .select(*SERIES, "points", "slope_per_day", "intercept",
+               .select(*SERIES, "points", "slope_per_day",
+                       (F.col("intercept") - F.col("slope_per_day") * NEAR_DAY).alias("intercept"),
                        F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r")).alias("r2")))
 
 

@@ -12,6 +12,49 @@ from barlake.sources.history import ROWS_PER_FILE
 from barlake.sources.layout import spread_large_partitions
 
 
+def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+            partition_by: str | None = None) -> None:
+    """Give each name in ``tables`` new content, all of them or none.
+
+    The content of a run is written below ``root`` as new tables, named after the
+    published ones and the run. Only when all are complete does each name, which is a
+    view, move on to them. So a name can be read at any time, a query that has begun
+    goes on reading the old content, and after a failure every name shows what it did
+    before. Tables of earlier runs stay until someone drops them.
+    """
+    before = {name: _release(spark, name) for name in tables}
+    run = uuid.uuid4().hex
+    for name, rows in tables.items():
+        writer = rows.write.format("parquet").option("path", f"{root}/{name}-{run}")
+        (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(f"{name}_{run}")
+    moved = []
+    try:
+        for name in tables:
+            moved.append(name)
+            _show(spark, name, f"{name}_{run}")
+    except Exception:
+        for name in moved:
+            if before[name]:
+                _show(spark, name, before[name])
+            else:
+                spark.sql(f"DROP VIEW IF EXISTS {name}")
+        raise
+
+
+def _release(spark: SparkSession, name: str) -> str | None:
+    """The table that a published name shows; None where the name is free."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get("shows")
+    if found is None:
+        raise ValueError(f"{name} wasn't published by this library; drop it or choose another name")
+    return found
+
+
+def _show(spark: SparkSession, name: str, table: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('shows' = '{table}') AS SELECT * FROM {table}")
+
+
 def publish_clean_tables(spark: SparkSession, history_table: str, stocks_table: str,
                          forex_table: str, root: str, grain: str = "month",
                          rate_column: str = "low") -> None:
@@ -19,19 +62,17 @@ def publish_clean_tables(spark: SparkSession, history_table: str, stocks_table:
 
     They are partitioned by ``period_start``, the first date of each ``grain``
     (``day``, ``month`` or ``year``). ``rate_column`` names the FX price that
-    becomes the exchange rate. Each publication is written to a new folder below
-    ``root`` and the name then points there, so that no reader meets half a table.
+    becomes the exchange rate. :func:`publish` says how the names are replaced.
     """
     if grain not in ("day", "month", "year"):
         raise ValueError(f"grain must be 'day', 'month' or 'year', not {grain!r}")
     start = F.col("date_parsed") if grain == "day" else F.trunc("date_parsed", grain)
     history = spark.table(history_table)
-    for name, rows in ((stocks_table, clean.stocks_clean(history)),
-                       (forex_table, clean.forex_clean(history, rate_column=rate_column))):
-        periods = spread_large_partitions(rows.withColumn("period_start", start), ["period_start"],
-                                          ROWS_PER_FILE)
-        (periods.write.mode("overwrite").format("parquet").partitionBy("period_start")
-                .option("path", f"{root}/{name}-{uuid.uuid4().hex}").saveAsTable(name))
+    built = {stocks_table: clean.stocks_clean(history),
+             forex_table: clean.forex_clean(history, rate_column=rate_column)}
+    publish(spark, {name: spread_large_partitions(rows.withColumn("period_start", start), ["period_start"],
+                                                  ROWS_PER_FILE) for name, rows in built.items()},
+            root, "period_start")
 
 
 def published_periods(spark: SparkSession, stocks_table: str, forex_table: str) -> DataFrame:

@@ -33,6 +33,16 @@ def overwrite_dates(clean_rows: DataFrame, path: str) -> None:
     _writer(clean_rows, "dynamic").parquet(path)
 
 
+def empty_dates(spark: SparkSession, path: str, dates: list, kind: str) -> None:
+    """Replace the rows of ``dates`` by a file without rows.
+
+    A dynamic overwrite leaves dates alone that its rows don't have.
+    """
+    empty = spark.createDataFrame([], _SCHEMAS[kind][0]).drop("date_parsed")
+    for date in dates:
+        empty.write.mode("overwrite").parquet(f"{path}/date_parsed={date}")
+
+
 def read_clean(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read a clean table (``kind`` is ``stocks`` or ``forex``) in column order."""
     ddl, cols = _SCHEMAS[kind]

@@ -30,7 +30,9 @@ def spread_large_partitions(df: DataFrame, columns: Sequence[str],
 
     Partitions are counted first. One with more than ``rows_per_file`` rows is
     dealt, by a hash of the whole row, into files of about that size, so that no
-    task writes a busy day, or all rows without a date, alone.
+    task writes a busy day, or all rows without a date, alone. The list of large
+    partitions is broadcast, so the rows are shuffled once; it has at most one row
+    per partition of the table.
     """
     large = (df.groupBy(*[F.col(c).alias(f"_{c}") for c in columns])
                .agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
@@ -38,6 +40,6 @@ def spread_large_partitions(df: DataFrame, columns: Sequence[str],
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
     deal = F.when(F.col("_files").isNotNull(),
                   F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files")))
-    return (df.join(large, reduce(and_, same), "left").withColumn("_deal", deal)
+    return (df.join(F.broadcast(large), reduce(and_, same), "left").withColumn("_deal", deal)
               .repartition(write_tasks(df), *[F.col(c) for c in columns], "_deal")
               .select(*df.columns))

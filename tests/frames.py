@@ -43,3 +43,11 @@ def diff(left: pd.DataFrame, right: pd.DataFrame, columns: list[str], digits: in
     a = Counter(rows_of(left, columns, digits))
     b = Counter(rows_of(right, columns, digits))
     return list((a - b).elements()), list((b - a).elements())
+
+
+def assert_close(left: pd.DataFrame, right: pd.DataFrame, keys: list[str], values: list[str],
+                 tolerance: float = 1e-8) -> None:
+    """The same keys, each with values that differ by the tolerance at most, relative to their size."""
+    left, right = (f.sort_values(keys).reset_index(drop=True) for f in (left, right))
+    pd.testing.assert_frame_equal(left[keys], right[keys], check_dtype=False)
+    pd.testing.assert_frame_equal(left[values], right[values], check_dtype=False, rtol=tolerance, atol=1e-12)

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from barlake import jobs, stated_sql
-from frames import diff
+from frames import assert_close, diff
 
 TABLES = ("watchlist", "payloads", "landed_bars", "bars_history")
 
@@ -24,6 +24,8 @@ def test_query_matches_stated_sql(spark, small_dir, duck, name):
     got = getattr(jobs, name)(spark, small_dir).toPandas()
     want = duck.sql(stated_sql.STATEMENTS[name]).df()
     assert list(want.columns) == list(got.columns)
-    digits = 8 if name == "trend_slope" else 10
-    only_spark, only_sql = diff(got, want, list(got.columns), digits)
+    if name == "trend_slope":
+        assert_close(got, want, ["data_type", "symbol", "points"], ["slope_per_day", "intercept", "r2"])
+        return
+    only_spark, only_sql = diff(got, want, list(got.columns))
     assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])

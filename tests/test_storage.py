@@ -86,15 +86,20 @@ def test_compaction_keeps_distinct_rows_and_clean_result(spark, small_dir, work_
     assert _sorted(clean.stocks_clean(after)) == before
 
 
-def test_backfill_equals_full_rebuild(spark, small_dir, work_dir):
+def test_backfill_repairs_its_dates_only(spark, small_dir, work_dir):
     hist, table = f"{work_dir}/history", f"{work_dir}/clean"
-    history.append_history(tables.bars_history(spark, small_dir), hist)
+    rows = tables.bars_history(spark, small_dir).where("timestamp is null or timestamp not like '2024-1%'")
+    history.append_history(rows, hist)
     full = clean.stocks_clean(history.read_history(spark, hist))
-    clean_tables.replace_clean(full, table)
-    expected = _sorted(clean_tables.read_clean(spark, table, "stocks"))
-    backfill.backfill_stocks(spark, hist, table, "2023-01-01", "2024-12-31")
+    # A table with wrong prices, and with dates that history doesn't hold.
+    wrong = clean.stocks_clean(tables.bars_history(spark, small_dir)).withColumn("close", F.lit(-1.0))
+    clean_tables.replace_clean(wrong, table)
     backfill.backfill_stocks(spark, hist, table, "2023-01-01", "2024-12-31")
-    assert _sorted(clean_tables.read_clean(spark, table, "stocks")) == expected
+    inside = F.coalesce(F.col("date_parsed").between("2023-01-01", "2024-12-31"), F.lit(False))
+    found = clean_tables.read_clean(spark, table, "stocks")
+    assert wrong.where("date_parsed >= '2024-10-01' and date_parsed < '2025-01-01'").count() > 0
+    assert _sorted(found.where(inside)) == _sorted(full.where(inside))
+    assert _sorted(found.where(~inside)) == _sorted(wrong.where(~inside))
 
 
 def test_replay_equals_full_rebuild_and_resumes(spark, small_dir, work_dir):
