@@ -16,7 +16,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import (approx, averages, clean, equity, fx, normalize, payloads,
+from barlake.operators import (approx, averages, charts, clean, equity, fx, lag, normalize, outages, payloads,
                                quality, series, versions)
 from barlake.plans import backfill, fetching, publish, refresh, replay
 from barlake.session import run_folder, use_utc
@@ -241,6 +241,23 @@ def ingest_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _read(spark, data_dir, "bars_history"))
 
 
+def feed_lag_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily summaries of arrivals, and answer the latest ranges from them."""
+    path = f"{run_folder(spark, 'lags')}/daily_lags"
+    lag.daily_lags(_read(spark, data_dir, "landed_bars")).write.parquet(path)
+    summaries = spark.read.parquet(path)
+    return lag.lag_in_ranges(summaries, lag.latest_ranges(summaries))
+
+
+def feed_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List outages, and store the bars to fetch again because they arrived during one."""
+    work = run_folder(spark, "outages")
+    outages.feed_outages(_read(spark, data_dir, "payloads")).write.parquet(f"{work}/outages")
+    found = spark.read.parquet(f"{work}/outages")
+    outages.doubtful_bars(_read(spark, data_dir, "bars_history"), found).write.parquet(f"{work}/fetch_again")
+    return outages.outage_report(found, spark.read.parquet(f"{work}/fetch_again"))
+
+
 def landing_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare landed bars with history; store those to load again; return the counts."""
     work = run_folder(spark, "reconciliation")
@@ -325,6 +342,16 @@ def bars_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
                                 CHART_SYMBOLS, CHART_FIRST_DATE, CHART_LAST_DATE)
 
 
+def trend_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long trends of every symbol."""
+    return charts.trend_turning_points(series.daily_series(_series(spark, data_dir)))
+
+
+def similar_past_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past charts closest to each symbol's latest one, and what came next."""
+    return charts.similar_past_charts(series.daily_series(_series(spark, data_dir)))
+
+
 # Equity views ---------------------------------------------------------------
 
 def daily_bars_equity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +393,11 @@ def intraday_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.intraday_gap_report(_stocks(spark, data_dir))
 
 
+def equal_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every equity in bars of about equal traded volume."""
+    return equity.equal_volume_bars(_stocks(spark, data_dir))
+
+
 # FX views -------------------------------------------------------------------
 
 def _forex_daily(spark, data_dir) -> DataFrame:
@@ -395,6 +427,11 @@ def equity_return_in_currency(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _forex(spark, data_dir))
 
 
+def best_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best rates between all currencies, in up to three steps."""
+    return fx.best_conversion_routes(fx.fx_asof_daily_rates(_forex(spark, data_dir)))
+
+
 # Approximate summaries --------------------------------------------------------
 
 def approx_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

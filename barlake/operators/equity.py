@@ -161,3 +161,31 @@ def intraday_gap_report(stocks: DataFrame, session_first: str = "10:00",
                 .select("symbol", "date_parsed", "present",
                         (F.lit(n_slots) - F.col("present")).cast("int").alias("missing"),
                         first_missing.alias("first_missing")))
+
+
+def equal_volume_bars(stocks: DataFrame) -> DataFrame:
+    """Bars that each hold about the volume of an average day of their symbol.
+
+    A row belongs to the bar that the volume before it reaches. That volume is summed
+    per month first; each month then starts from the months before it, so that a long
+    series is spread over tasks. All counts are whole numbers.
+    """
+    rows = _timed(stocks).where((F.col("close") > 0) & (F.col("volume") > 0)).select(
+        "symbol", "timestamp", "date_parsed", "close", F.col("volume").cast("decimal(20,0)").alias("volume"),
+        F.trunc("date_parsed", "month").alias("month"))
+    months = rows.groupBy("symbol", "month").agg(F.sum("volume").cast("decimal(28,0)").alias("volume"),
+                                                 F.count_distinct("date_parsed").alias("days"))
+    symbol = Window.partitionBy("symbol")  # one row per month
+    starts = months.select(
+        F.col("symbol").alias("_symbol"), F.col("month").alias("_month"),
+        F.sum("volume").over(symbol).cast("decimal(28,0)").alias("total"), F.sum("days").over(symbol).alias("days"),
+        (F.sum("volume").over(symbol.orderBy("month")) - F.col("volume")).cast("decimal(28,0)").alias("earlier"))
+    within = Window.partitionBy("symbol", "month").orderBy("timestamp")
+    before = F.col("earlier") + F.sum("volume").over(within) - F.col("volume")
+    number = F.call_function("div", before.cast("decimal(28,0)") * F.col("days").cast("decimal(9,0)"), F.col("total"))
+    same = F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("month") == F.col("_month"))
+    return (rows.join(starts, same).withColumn("bar_no", number).groupBy("symbol", "bar_no")
+            .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+                 F.sum("volume").cast("bigint").alias("volume"),
+                 F.min_by("close", "timestamp").alias("first_value"), F.max("close").alias("high_value"),
+                 F.min("close").alias("low_value"), F.max_by("close", "timestamp").alias("last_value")))

@@ -158,3 +158,48 @@ def fx_cross_rate_check(daily: DataFrame) -> DataFrame:
     return (pairs.join(first, ["date_parsed", "a"]).join(second, ["date_parsed", "via", "b"])
             .select("date_parsed", "symbol", "via", "rate", implied.alias("implied_rate"),
                     (F.try_divide("rate", implied) - 1).alias("gap")))
+
+
+def best_conversion_routes(rates: DataFrame, max_steps: int = 3) -> DataFrame:
+    """The best rate between any two currencies per day, by way of others if that pays.
+
+    ``rates`` holds a rate per pair and day (see :func:`fx_asof_daily_rates`). Where a
+    day has no rate of a pair, the inverse of the opposite pair's is used. A route meets
+    no currency twice. All conversions of a day travel with its routes, so that longer
+    routes need no further shuffle. Ties go to fewer steps, then by the route's text.
+    """
+    if max_steps < 1:
+        raise ValueError("max_steps must be at least 1")
+    parts = F.split("symbol", "/", -1)
+    pairs = rates.where((F.col("rate") > 0) & (F.size(parts) == 2)).select(
+        "rate_date", F.get(parts, F.lit(0)).alias("a"), F.get(parts, F.lit(1)).alias("b"), "rate").where(
+        (F.col("a") != "") & (F.col("b") != "") & (F.col("a") != F.col("b")))
+    both = pairs.withColumn("direct", F.lit(1)).unionByName(pairs.select(
+        "rate_date", F.col("b").alias("a"), F.col("a").alias("b"), (1 / F.col("rate")).alias("rate"),
+        F.lit(0).alias("direct")))
+    steps = both.groupBy("rate_date", "a", "b").agg(F.max_by("rate", "direct").alias("rate"))
+    # At most one conversion per ordered pair of currencies.
+    days = steps.groupBy("rate_date").agg(F.collect_list(F.struct("a", "b", "rate")).alias("steps"))
+
+    def longer(route: Column) -> Column:
+        """The route itself, and all that go one step further."""
+        end = F.element_at(route["path"], -1)
+        onward = F.filter("steps", lambda s: (s["a"] == end) & ~F.array_contains(route["path"], s["b"]))
+        further = F.transform(onward, lambda s: F.struct(
+            F.concat(route["path"], F.array(s["b"])).alias("path"), (route["rate"] * s["rate"]).alias("rate")))
+        return F.concat(F.array(route), further)
+
+    routes = days.select("rate_date", "steps", F.explode("steps").alias("s")).select(
+        "rate_date", "steps", F.struct(F.array("s.a", "s.b").alias("path"), F.col("s.rate").alias("rate")).alias("route"))
+    for length in range(2, max_steps + 1):
+        grows = F.size("route.path") == length
+        routes = routes.select("rate_date", "steps", F.explode(
+            F.when(grows, longer(F.col("route"))).otherwise(F.array("route"))).alias("route"))
+    order = F.struct((-F.col("route.rate")).alias("rate"), (F.size("route.path") - 1).alias("steps"),
+                     F.array_join("route.path", ">").alias("route"))
+    direct = F.max(F.when(F.size("route.path") == 2, F.col("route.rate")))
+    return (routes.groupBy("rate_date", F.col("route.path")[0].alias("from_currency"),
+                           F.element_at("route.path", -1).alias("to_currency"))
+            .agg(F.min(order).alias("best"), direct.alias("direct_rate"))
+            .select("rate_date", "from_currency", "to_currency", (-F.col("best.rate")).alias("rate"), "best.route",
+                    "best.steps", "direct_rate", (-F.col("best.rate") / F.col("direct_rate") - 1).alias("gain")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +67,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/barlake/{job}-{uuid.uuid4().hex}"
+
+
+def share_package(spark: SparkSession) -> SparkSession:
+    """Let local Python workers import this package, for operators that run Python in tasks.
+
+    A cluster gets the package as usual (``--py-files`` or an installed wheel).
+    """
+    here = str(Path(__file__).resolve().parents[1])
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(":") if p]
+    if here not in paths:
+        environment["PYTHONPATH"] = ":".join([*paths, here])
+    return spark

@@ -13,6 +13,7 @@ from barlake import schemas
 from barlake.functions.parsing import bar_time
 from barlake.operators.averages import EXACT_SUM_TYPE
 from barlake.operators.normalize import normalize_bars
+from barlake.session import share_package
 from barlake.streaming.renewed import Renewal, renewed
 from barlake.streaming.sources import landed_files_stream, run_until_drained
 
@@ -64,7 +65,7 @@ def stream_running_averages(spark: SparkSession, landing_root: str, history_path
     replaces it, the old value leaves the symbol's sum and the new one enters.
     :func:`running_averages` reads the result.
     """
-    history = spark.readStream.schema(schemas.BARS)
+    history = share_package(spark).readStream.schema(schemas.BARS)
     if max_files_per_trigger:
         history = history.option("maxFilesPerTrigger", str(max_files_per_trigger))
     landed = normalize_bars(landed_files_stream(spark, landing_root, max_files_per_trigger))
