@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.bpe import _span_hashes
@@ -142,6 +142,18 @@ class SuffixArray:
         found[self.order[np.flatnonzero(full) - 1]] = True
         return found
 
+    def repeated_later(self, places: np.ndarray) -> np.ndarray:
+        """Like :meth:`repeated`, but false where a passage stands first.
+
+        ``places`` orders all positions; they grow by one within a text. A passage that
+        overlaps its first occurrence counts as part of it.
+        """
+        group = np.cumsum(self.common_prefixes()[self.order] < self.depth)
+        full = self.left[self.order] >= self.depth
+        found = np.zeros(len(self.data), bool)
+        found[self.order[full]] = _later(places[self.order[full]], group[full], self.depth)
+        return found
+
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions of full passages in sorted order, and the passages."""
         at = self.order[self.left[self.order] >= self.depth]
@@ -157,10 +169,20 @@ def _group_starts(changes: np.ndarray, size: int) -> np.ndarray:
     return np.maximum.accumulate(starts)
 
 
-def merge_repeats(one: SuffixArray, two: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
+def _later(places: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
+    """Which places lie ``length`` or more after the first one of their group."""
+    _, group = np.unique(group, return_inverse=True)
+    first = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, group, places)
+    return places - first[group] >= length
+
+
+def merge_repeats(one: SuffixArray, two: SuffixArray,
+                  places: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Which positions of two suffix arrays start a passage that the other has too.
 
-    Every passage of ``two`` is looked up in the sorted ``one`` by binary search.
+    Every passage of ``two`` is looked up in the sorted ``one`` by binary search. With
+    ``places``, the order of all positions, the first occurrence isn't marked.
     """
     at_one, sorted_one = one.passages()
     at_two, wanted = two.passages()
@@ -174,11 +196,26 @@ def merge_repeats(one: SuffixArray, two: SuffixArray) -> tuple[np.ndarray, np.nd
             high[open_[~below]] = middle[~below]
         place = np.minimum(low, len(at_one) - 1)
         equal = sorted_one[place] == wanted
+        if places is not None:
+            same = np.append(True, sorted_one[1:] != sorted_one[:-1]).cumsum()
+            shared = np.isin(same, same[place[equal]])
+            both = np.concatenate([places[0][at_one[shared]], places[1][at_two[equal]]])
+            later = _later(both, np.concatenate([same[shared], same[place[equal]]]), one.depth)
+            found_one[at_one[shared]], found_two[at_two[equal]] = np.split(later, [shared.sum()])
+            return found_one, found_two
         found_two[at_two[equal]] = True
         found_one[at_one[place[equal]]] = True
     return found_one, found_two
 
 
+def _places(arrays: list[SuffixArray], sides: list[pd.DataFrame]) -> list[np.ndarray]:
+    """Numbers that order the positions of all arrays by document key and byte."""
+    _, key = np.unique(np.concatenate([s["key"] for s in sides]), return_inverse=True)
+    keys = np.split(key, np.cumsum([len(s) for s in sides])[:-1])
+    return [(k << 32)[a.owner] + s["begin"].to_numpy(np.int64)[a.owner] + np.arange(len(a.data))
+            - np.searchsorted(a.owner, a.owner) for a, s, k in zip(arrays, sides, keys)]
+
+
 def _less(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Row by row, whether bytes ``a`` sort before bytes ``b``."""
     x, y = (v.view(np.uint8).reshape(len(v), -1) for v in (a, b))
@@ -200,8 +237,12 @@ def _spans(found: np.ndarray, array: SuffixArray, rows: pd.DataFrame, length: in
                          "end": last + offset + length})
 
 
-def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
-    """Byte spans ``(key, begin, end)`` of ``documents(key, text)`` that occur elsewhere too."""
+def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
+    """Byte spans ``(key, begin, end)`` of ``documents(key, text)`` that occur elsewhere too.
+
+    With ``keep_first``, spans are left out where no equal passage has a smaller key, or
+    stands earlier in the same text.
+    """
     spark = documents.sparkSession
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,8 +261,10 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     shared = stored(stretches.join(again, "anchor"), "shared-stretches")
     distinct = stored(shared.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "begin", "end")).alias("at")), "distinct-stretches")
-    copied = shared.join(distinct.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select(
-        "key", "begin", "end")
+    copied = shared.join(distinct.where("n > 1").select("anchor", "whole", "at"), ["anchor", "whole"])
+    if keep_first:
+        copied = copied.where((F.col("key") != F.col("at.key")) | (F.col("begin") - F.col("at.begin") >= length))
+    copied = copied.select("key", "begin", "end")
 
     # Stretches with an anchor in common that aren't equal: fetch their bytes.
     several = distinct.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
@@ -236,13 +279,15 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
         inner = frame[frame["lo"] == frame["hi"]].drop_duplicates("item")
         if len(inner):
             array = SuffixArray(inner["bytes"].tolist(), length)
-            found.append(_spans(array.repeated(), array, inner, length))
+            marks = array.repeated_later(_places([array], [inner])[0]) if keep_first else array.repeated()
+            found.append(_spans(marks, array, inner, length))
         # Blocks of a hot anchor: each has its own suffix array, and two are merged.
         for _, pair in frame[frame["lo"] < frame["hi"]].groupby(["anchor", "lo", "hi"]):
             pair = pair.drop_duplicates("item")
             sides = [pair[pair["mine"] == pair[side]] for side in ("lo", "hi")]
             arrays = [SuffixArray(side["bytes"].tolist(), length) for side in sides]
-            for marks, array, side in zip(merge_repeats(*arrays), arrays, sides):
+            places = _places(arrays, sides) if keep_first else None
+            for marks, array, side in zip(merge_repeats(*arrays, places), arrays, sides):
                 found.append(_spans(marks, array, side, length))
         return pd.concat(found, ignore_index=True)
 
@@ -254,7 +299,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
 
 
 def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                              length: int = LENGTH) -> DataFrame:
+                              length: int = LENGTH, keep_first: bool = False) -> DataFrame:
     """Cut every passage of ``length`` bytes that also starts anywhere else.
 
     Texts are judged as UTF-8 bytes; all occurrences go, overlapping ones and ones
@@ -262,10 +307,13 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
     ``n_bytes``, ``spans`` (the removed byte ranges, merged and in order) and ``kept``
     (the bytes that are left) appended. Null texts count as empty. Equal rows are
     copies of each other, so their passages go from both.
+
+    With ``keep_first``, one occurrence of each passage stays: the one in the row with
+    the smallest hash. Equal rows then stay both, with what either keeps.
     """
     prepare(documents.sparkSession)
     key = F.xxhash64(F.col(doc_id), F.col(text))
-    spans = repeated_spans(documents.select(key.alias("key"), F.col(text).alias("text")), length)
+    spans = repeated_spans(documents.select(key.alias("key"), F.col(text).alias("text")), length, keep_first)
     by_text = spans.groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("_found")).select(
         F.col("key").alias("_key"), "_found")
 
@@ -285,6 +333,30 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
             .drop("_own", "_key", "_found", "_cut"))
 
 
+def text_without(text: str, spans: str) -> Column:
+    """The text without byte ranges, and without characters that lie in one only partly."""
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([_whole_characters(t, f) for t, f in zip(texts, found)], dtype=object)
+
+    return F.when(F.size(spans) > 0, cut(text, spans)).otherwise(F.col(text))
+
+
+def _whole_characters(text: str | None, spans: list | None) -> str | None:
+    if text is None or spans is None or not len(spans):
+        return text
+    data, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
+    for span in spans:
+        begin, end = span["begin"], span["end"]
+        while data[begin] & 0xC0 == 0x80:
+            begin -= 1
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        kept.append(data[at:begin])
+        at = end
+    return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
+
+
 def _cut(text: str | None, found: list | None) -> tuple[list[dict], bytes] | tuple[None, None]:
     if text is None or found is None:
         return None, None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -15,6 +16,12 @@ from barlake.llm.workers import prepare
 SAMPLE_ROWS = 500
 
 
+# Characters of scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar,
+# Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\U00020000-\U000323af]+")
+
+
 class TextCounts:
     """Counts of one text, each worked out when a rule first asks for it.
 
@@ -62,6 +69,16 @@ class TextCounts:
                 hit[at:at + 3] = hit[earlier:earlier + 3] = b"\1\1\1"
         return sum(hit)
 
+    @cached_property
+    def n_unspaced(self) -> int:
+        """Characters of scripts written without spaces."""
+        return 0 if self.text.isascii() else sum(map(len, _UNSPACED.findall(self.text)))
+
+    @property
+    def n_terms(self) -> int:
+        """Words, of which unspaced scripts have about one in two characters."""
+        return self.n_words + self.n_unspaced // 2
+
     @cached_property
     def upper_share(self) -> float:
         """Capital letters among the letters of the text."""
@@ -80,6 +97,13 @@ RULES: dict[str, Callable[[TextCounts], bool]] = {
 }
 BASE = ("few words", "repeated words")
 
+# The same rules for texts in any script: where words aren't spaced, they are estimated.
+ANY_SCRIPT = RULES | {
+    "few words": lambda t: t.n_words < 50 and t.n_terms < 50,
+    "symbols": lambda t: 10 * t.n_symbols > t.n_words and 10 * t.n_symbols > t.n_terms,
+    "word length": lambda t: RULES["word length"](t) and 2 * t.n_unspaced < t.word_chars,
+}
+
 
 def cascade_order(documents: DataFrame, text: str = "text", rules: dict | None = None,
                   sample_rows: int = SAMPLE_ROWS) -> list[str]:
@@ -115,10 +139,12 @@ def rejected_by(text: Column | str, order: list[str], rules: dict | None = None)
 def clean_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``documents`` that no rule rejects, with all their columns.
 
-    Null and short texts are rejected. Repeated rows are judged alike.
+    Null and short texts are rejected. Repeated rows are judged alike. Texts in scripts
+    without spaces between words are judged by an estimate of their words.
     """
     prepare(documents.sparkSession)
-    return documents.where(rejected_by(text, cascade_order(documents, text)).isNull())
+    order = cascade_order(documents, text, ANY_SCRIPT)
+    return documents.where(rejected_by(text, order, ANY_SCRIPT).isNull())
 
 
 def rule_report(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -28,11 +28,26 @@ def test_stages_take_effect(spark):
     assert set(left["quality rules"]) == {1, 2, 3, 4, 5, 6}
     assert left["line dedup"][3] == "" and left["line dedup"][1] == texts[1]
     assert 4 not in left["near-copy dedup"] and {1, 2, 5, 6} <= set(left["near-copy dedup"])
-    assert all(shared not in left["passage dedup"][k] for k in (5, 6))
+    assert sum(shared in left["passage dedup"][k] for k in (5, 6)) == 1
     assert left["passage dedup"][1] == texts[1]
     assert {r.doc_id for r in docs.collect()} == set(left["passage dedup"])
 
 
+def test_texts_without_spaces_and_odd_characters_stay(spark):
+    pick = random.Random(9)
+    # Made-up texts: Han characters without spaces, and a replacement character in a text that is cut.
+    han = "".join(chr(pick.randrange(0x4E00, 0x9FFF)) if k % 20 else "。" for k in range(2000))
+    shared = prose(70, 2).replace("\n", " ")
+    texts = {1: han, 2: "\ufffd" + prose(71) + " " + shared, 3: "\ufffd" + prose(72) + " " + shared, 4: "短い"}
+    docs = spark.createDataFrame([(k, t, None, None, len(t)) for k, t in texts.items()],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, ""), "pipeline-test")
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert set(left) == {1, 2, 3} and left[1] == han
+    assert "\ufffd" in left[2] and "\ufffd" in left[3]
+
+
 def test_repeated_rows_and_null_ids_pass_all_stages(spark):
     # Made-up texts: a repeated row, two texts with one id, and texts without an id, one of them repeated.
     large = 2 ** 53 + 1
