@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.bpe import _span_hashes
@@ -24,6 +24,9 @@ LENGTH = 200
 ANCHOR_BYTES = 24
 BATCH_BYTES = 1 << 20
 
+# Stretches compared in one step, but for larger groups. Their suffix arrays take some 100 MB.
+COMPARED_ROWS = 2000
+
 
 def anchored_stretches(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Cut texts into stretches whose passages of ``length`` bytes share an anchor.
@@ -171,7 +174,6 @@ def _group_starts(changes: np.ndarray, size: int) -> np.ndarray:
 
 def _later(places: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
     """Which places lie ``length`` or more after the first one of their group."""
-    _, group = np.unique(group, return_inverse=True)
     first = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, group, places)
     return places - first[group] >= length
@@ -212,8 +214,12 @@ def _places(arrays: list[SuffixArray], sides: list[pd.DataFrame]) -> list[np.nda
     """Numbers that order the positions of all arrays by document key and byte."""
     _, key = np.unique(np.concatenate([s["key"] for s in sides]), return_inverse=True)
     keys = np.split(key, np.cumsum([len(s) for s in sides])[:-1])
-    return [(k << 32)[a.owner] + s["begin"].to_numpy(np.int64)[a.owner] + np.arange(len(a.data))
-            - np.searchsorted(a.owner, a.owner) for a, s, k in zip(arrays, sides, keys)]
+    places = []
+    for array, side, own in zip(arrays, sides, keys):
+        starts = np.searchsorted(array.owner, np.arange(len(side)))
+        places.append(np.arange(len(array.data)))
+        places[-1] += ((own << 32) + side["begin"].to_numpy(np.int64) - starts)[array.owner]
+    return places
 
 
 def _less(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -291,7 +297,7 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False)
                 found.append(_spans(marks, array, side, length))
         return pd.concat(found, ignore_index=True)
 
-    prepare(spark, 5000)
+    prepare(spark, COMPARED_ROWS)
     partial = stored(compare_blocks(block_pairs(fetched, "anchor", "item"), "anchor", "item",
                                     "key long, begin int, end int", compare), "repeated-spans")
     prepare(spark)
@@ -299,7 +305,8 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False)
 
 
 def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                              length: int = LENGTH, keep_first: bool = False) -> DataFrame:
+                              length: int = LENGTH, keep_first: bool = False,
+                              whole_characters: bool = False) -> DataFrame:
     """Cut every passage of ``length`` bytes that also starts anywhere else.
 
     Texts are judged as UTF-8 bytes; all occurrences go, overlapping ones and ones
@@ -309,7 +316,9 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
     copies of each other, so their passages go from both.
 
     With ``keep_first``, one occurrence of each passage stays: the one in the row with
-    the smallest hash. Equal rows then stay both, with what either keeps.
+    the smallest hash. Equal rows then stay both, with what either keeps. With
+    ``whole_characters``, a character that a cut would halve goes too, so that ``kept``
+    is text again.
     """
     prepare(documents.sparkSession)
     key = F.xxhash64(F.col(doc_id), F.col(text))
@@ -319,7 +328,7 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
 
     @F.pandas_udf("spans array<struct<begin:int,end:int>>, kept binary")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(t, f) for t, f in zip(texts, found)], columns=["spans", "kept"])
+        return pd.DataFrame([_cut(t, f, whole_characters) for t, f in zip(texts, found)], columns=["spans", "kept"])
 
     marked = documents.withColumn("_own", key)
     joined = marked.join(by_text, marked["_own"] == by_text["_key"], "left")
@@ -333,31 +342,7 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
             .drop("_own", "_key", "_found", "_cut"))
 
 
-def text_without(text: str, spans: str) -> Column:
-    """The text without byte ranges, and without characters that lie in one only partly."""
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([_whole_characters(t, f) for t, f in zip(texts, found)], dtype=object)
-
-    return F.when(F.size(spans) > 0, cut(text, spans)).otherwise(F.col(text))
-
-
-def _whole_characters(text: str | None, spans: list | None) -> str | None:
-    if text is None or spans is None or not len(spans):
-        return text
-    data, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
-    for span in spans:
-        begin, end = span["begin"], span["end"]
-        while data[begin] & 0xC0 == 0x80:
-            begin -= 1
-        while end < len(data) and data[end] & 0xC0 == 0x80:
-            end += 1
-        kept.append(data[at:begin])
-        at = end
-    return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
-
-
-def _cut(text: str | None, found: list | None) -> tuple[list[dict], bytes] | tuple[None, None]:
+def _cut(text: str | None, found: list | None, whole_characters: bool = False) -> tuple[list[dict], bytes] | tuple[None, None]:
     if text is None or found is None:
         return None, None
     data, merged = text.encode("utf-8", "surrogatepass"), []
@@ -366,6 +351,12 @@ def _cut(text: str | None, found: list | None) -> tuple[list[dict], bytes] | tup
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([begin, end])
+    if whole_characters:
+        for span in merged:
+            while data[span[0]] & 0xC0 == 0x80:
+                span[0] -= 1
+            while span[1] < len(data) and data[span[1]] & 0xC0 == 0x80:
+                span[1] += 1
     edges = [0, *[e for span in merged for e in span], len(data)]
     kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
     return [{"begin": int(a), "end": int(b)} for a, b in merged], kept
