@@ -41,8 +41,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 200 bytes that occur elsewhere, but for one copy of each."""
-    cut = passages.without_repeated_passages(docs, keep_first=True)
-    return _recounted(cut.withColumn("text", passages.text_without("text", "spans")), docs)
+    cut = passages.without_repeated_passages(docs, keep_first=True, whole_characters=True)
+    return _recounted(cut.withColumn("text", F.when(F.size("spans") > 0, F.col("kept").cast("string"))
+                                     .otherwise(F.col("text"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
