@@ -13,12 +13,13 @@ UTC wall-clock times.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import (approx, averages, charts, clean, equity, fx, lag, normalize, outages, payloads,
                                quality, series, versions)
-from barlake.plans import backfill, fetching, publish, refresh, replay
+from barlake.plans import backfill, corrections, dashboard, fetching, publish, refresh, replay
 from barlake.session import run_folder, use_utc
 from barlake.sources import clean_tables, history, landing, tables
 
@@ -28,6 +29,7 @@ CHART_SYMBOLS = ("QVX", "ZQ", "CNY/NOK", "JPY/CAD")
 CHART_FIRST_DATE, CHART_LAST_DATE = "2024-01-01", "2024-12-31"
 BACKFILL_FIRST_DATE, BACKFILL_LAST_DATE = "2024-01-01", "2024-06-30"
 INDEX_SYMBOL = "QVX"
+BAD_LOADS_FROM, BAD_LOADS_TO = "2024-01-01", "2024-07-01"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -283,6 +285,40 @@ def publish_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.published_periods(spark, *names)
 
 
+def _start_history(spark, data_dir, work) -> tuple[str, str, str]:
+    """Publish ``bars_history`` and its clean tables under names of this run."""
+    names = tuple(f"{name}_{uuid.uuid4().hex}" for name in ("history", "stocks", "forex"))
+    corrections.start_history(spark, _read(spark, data_dir, "bars_history"), *names, f"{work}/tables")
+    return names
+
+
+def withdraw_history_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars after taking the loads of half a year out of history."""
+    work = run_folder(spark, "withdraw")
+    hist, stocks, forex = _start_history(spark, data_dir, work)
+    corrections.withdraw_loads(spark, hist, f"withdrawn_{hist}", stocks, forex, f"{work}/tables",
+                               BAD_LOADS_FROM, BAD_LOADS_TO)
+    return corrections.published_bars(spark, stocks, forex)
+
+
+def repair_symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars after repairing the misspelled watched symbols in history."""
+    work = run_folder(spark, "repair")
+    hist, stocks, forex = _start_history(spark, data_dir, work)
+    corrections.repair_symbols(spark, hist, f"repairs_{hist}", stocks, forex, f"{work}/tables",
+                               _read(spark, data_dir, "watchlist"))
+    return corrections.published_bars(spark, stocks, forex)
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed rows and show each symbol's latest value, changes and low."""
+    work = run_folder(spark, "dashboard")
+    history.append_history(_read(spark, data_dir, "bars_history"), f"{work}/history")
+    dashboard.refresh_dashboard(spark, _read(spark, data_dir, "landed_bars"), f"{work}/history", f"{work}/stocks",
+                                f"{work}/forex", f"{work}/tables", run_time=RUN_TIME)
+    return spark.table("symbol_overview")
+
+
 # Chart series -------------------------------------------------------------
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +361,11 @@ def year_percentile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.year_percentile_daily(series.daily_series(_series(spark, data_dir)))
 
 
+def wait_for_low_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether waiting for a low would have paid, per symbol."""
+    return series.wait_for_low_backtest(year_percentile_daily(spark, data_dir))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.max_drawdown(_series(spark, data_dir))
 

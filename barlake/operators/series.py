@@ -283,3 +283,38 @@ def bars_in_range(stocks: DataFrame, forex: DataFrame, symbols: Sequence[str],
     rows = filter_range(eq.unionByName(fx), first_date, last_date)
     return (filter_symbols(rows, symbols).where(F.col("date_parsed").isNotNull())
             .drop("date_parsed"))
+
+
+def symbol_overview(daily: DataFrame, spans: Sequence[int] = (7, 30, 365)) -> DataFrame:
+    """Per series, the latest value, its change over some spans of days, and the lowest value.
+
+    A change counts from the latest day at least so many days before the last one.
+    """
+    rows = daily.withColumn("_last", F.max("date_parsed").over(Window.partitionBy(*SERIES)))
+    bases = [F.max_by("last_value", F.when(F.col("date_parsed") <= F.date_sub("_last", n), F.col("date_parsed")))
+             .alias(f"_{n}") for n in spans]
+    out = rows.groupBy(*SERIES).agg(
+        F.max("date_parsed").alias("last_date"), F.max_by("last_value", "date_parsed").alias("last_value"),
+        F.min(F.struct("low_value", "date_parsed")).alias("_low"), *bases)
+    ratio = lambda base: F.try_divide("last_value", base) - 1
+    return out.select(*SERIES, "last_date", "last_value", *[ratio(F.col(f"_{n}")).alias(f"change_{n}") for n in spans],
+                      F.col("_low.low_value").alias("low_value"), F.col("_low.date_parsed").alias("low_date"),
+                      ratio(F.col("_low.low_value")).alias("above_low"))
+
+
+def wait_for_low_backtest(percentiles: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """What buying one unit a month has cost: at once, or after waiting for a low.
+
+    ``percentiles`` is the result of :func:`year_percentile_daily`. The waiting plan buys
+    on the month's first day with a percentile of at most ``threshold``, or else on its
+    last day.
+    """
+    low = F.when(F.col("percentile") <= threshold, F.col("date_parsed"))
+    months = percentiles.groupBy(*SERIES, F.trunc("date_parsed", "month").alias("_month")).agg(
+        F.min_by("value", "date_parsed").alias("_plain"), F.min(low).alias("_low_day"),
+        F.min_by("value", low).alias("_at_low"), F.max_by("value", "date_parsed").alias("_last"))
+    waited = F.when(F.col("_low_day").isNotNull(), F.col("_at_low")).otherwise(F.col("_last"))
+    return months.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("months"), F.count("_low_day").alias("low_months"),
+        F.avg("_plain").alias("plain_cost"), F.avg(waited).alias("waiting_cost")).withColumn(
+        "saving", 1 - F.try_divide("waiting_cost", "plain_cost"))

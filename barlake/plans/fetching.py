@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.operators import payloads
-from barlake.sources.responses import scan_responses
+from barlake.sources.responses import scan_plain_folders, scan_responses
 
 REQUEST = ["function", "symbol", "interval", "outputsize"]
 
@@ -51,3 +53,16 @@ def import_responses(spark: SparkSession, root: str, rejects_path: str) -> DataF
     saved = scan_responses(spark, root)
     payloads.payload_rejects(saved).write.mode("append").parquet(rejects_path)
     return payloads.payload_flatten(saved)
+
+
+def import_plain_folders(spark: SparkSession, folders: Sequence[tuple[str, str, str, str]],
+                         rejects_path: str) -> DataFrame:
+    """Bar rows of response files that don't tell what was asked.
+
+    ``folders`` lists (path, function, symbol, interval), which come back unchanged.
+    Files that give no bars are recorded under ``rejects_path`` with a reason code.
+    """
+    parsed = payloads.with_series(scan_plain_folders(spark, folders))
+    (parsed.withColumn("reason", payloads.outcome()).where("reason <> 'with_bars'")
+           .select("function", "symbol", "interval", "file", "reason").write.mode("append").parquet(rejects_path))
+    return payloads.explode_entries(parsed, ["function", "symbol", "interval"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +14,24 @@ from barlake.sources.layout import spread_large_partitions
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-            partition_by: str | None = None) -> None:
+            partition_by: Sequence[str] = ()) -> None:
     """Give each name in ``tables`` new content, all of them or none.
 
     The content of a run is written below ``root`` as new tables, named after the
     published ones and the run. Only when all are complete does each name, which is a
     view, move on to them. So a name can be read at any time, a query that has begun
     goes on reading the old content, and after a failure every name shows what it did
-    before. Tables of earlier runs stay until someone drops them.
+    before. Tables of earlier runs stay until someone drops them. Each table is
+    partitioned by those columns of ``partition_by`` that it has.
     """
     before = {name: _release(spark, name) for name in tables}
     run = uuid.uuid4().hex
     for name, rows in tables.items():
-        writer = rows.write.format("parquet").option("path", f"{root}/{name}-{run}")
-        (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(f"{name}_{run}")
+        partitions = [c for c in partition_by if c in rows.columns]
+        if partitions:
+            rows = spread_large_partitions(rows, partitions, ROWS_PER_FILE)
+        (rows.write.format("parquet").option("path", f"{root}/{name}-{run}")
+             .partitionBy(*partitions).saveAsTable(f"{name}_{run}"))
     moved = []
     try:
         for name in tables:
@@ -70,9 +75,8 @@ def publish_clean_tables(spark: SparkSession, history_table: str, stocks_table:
     history = spark.table(history_table)
     built = {stocks_table: clean.stocks_clean(history),
              forex_table: clean.forex_clean(history, rate_column=rate_column)}
-    publish(spark, {name: spread_large_partitions(rows.withColumn("period_start", start), ["period_start"],
-                                                  ROWS_PER_FILE) for name, rows in built.items()},
-            root, "period_start")
+    publish(spark, {name: rows.withColumn("period_start", start) for name, rows in built.items()},
+            root, ["period_start"])
 
 
 def published_periods(spark: SparkSession, stocks_table: str, forex_table: str) -> DataFrame:

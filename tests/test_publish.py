@@ -12,12 +12,12 @@ def content(spark, *names):
 
 def test_names_change_together_or_not_at_all(spark, work_dir):
     first, second = spark.range(3).withColumn("day", F.lit(1)), spark.range(5).withColumn("day", F.lit(2))
-    publish(spark, {"shown_a": first, "shown_b": first}, work_dir, "day")
+    publish(spark, {"shown_a": first, "shown_b": first}, work_dir, ["day"])
     old = content(spark, "shown_a", "shown_b")
     reader = spark.table("shown_a")
     broken = second.withColumn("id", F.raise_error(F.lit("bad row")).cast("long"))
     with pytest.raises(Exception, match="bad row"):
-        publish(spark, {"shown_a": second, "shown_b": broken}, work_dir, "day")
+        publish(spark, {"shown_a": second, "shown_b": broken}, work_dir, ["day"])
     assert content(spark, "shown_a", "shown_b") == old
     publish(spark, {"shown_a": second, "shown_b": second.limit(0)}, work_dir)
     assert [len(rows) for rows in content(spark, "shown_a", "shown_b")] == [5, 0]
