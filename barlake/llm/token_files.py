@@ -7,44 +7,64 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.workers import prepare, stored
+from barlake.sources.paths import qualified
 
 BLOCK_TOKENS = 4_000_000
 
 
+def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The filesystem and path of a URI, as Spark writes it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    try:
+        return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else uri)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"token files can't be kept at {uri}: use HDFS, S3, GCS or a shared folder") from error
+
+
 def write_token_files(documents: DataFrame, codec: Broadcast, folder: str, separator: int,
                       doc_id: str = "doc_id", text: str = "text", dtype: str = "<u2") -> DataFrame:
     """Write each document's tokens and then ``separator``, one flat file per task.
 
     The files hold nothing but numbers of type ``dtype``. Names of special tokens in
     a text are ordinary text, so ``separator`` only stands at ends. ``folder`` is a
-    URI that all executors can write to. Returns the order of documents: ``file``
-    (its name), ``document`` (0, 1, ...) and ``doc_id``. Files of failed attempts
-    aren't listed.
+    folder that all executors can write to; without a scheme, it is one of Spark's
+    default filesystem. Returns the order of documents: ``file`` (its name),
+    ``document`` (0, 1, ...) and ``doc_id``. Files of failed attempts aren't listed.
+
+    Null and empty texts are documents without tokens. Repeated and null ids stay as
+    they are, and other columns aren't read.
     """
+    folder = qualified(documents.sparkSession, folder)
     prepare(documents.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _open_folder(folder)
         store.create_dir(path, recursive=True)
         name, written, out = f"tokens-{uuid.uuid4().hex}.bin", 0, None
         for batch in batches:
             ids, ends = codec.value.encode(batch["text"].tolist(), special=False)
             out = out or store.open_output_stream(f"{path}/{name}")
             out.write(np.insert(ids, ends, separator).astype(dtype).tobytes())
+            # Missing ids are marked: a null would turn them all into floats, which round large ones.
             yield pd.DataFrame({"file": name, "document": written + np.arange(len(batch)),
-                                "doc_id": batch["doc_id"]})
+                                "doc_id": pd.arrays.IntegerArray(batch["doc_id"].to_numpy(np.int64),
+                                                                 batch["unnamed"].to_numpy(bool))})
             written += len(batch)
         if out:
             out.close()
 
-    return stored(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-                  .mapInPandas(write, "file string, document long, doc_id long"), "token-order")
+    named = documents.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), F.col(doc_id).isNull().alias("unnamed"),
+                             F.col(text).alias("text"))
+    return stored(named.mapInPandas(write, "file string, document long, doc_id long"), "token-order")
 
 
 def token_counts(spark: SparkSession, folder: str, separator: int, dtype: str = "<u2",
@@ -67,7 +87,7 @@ def token_counts(spark: SparkSession, folder: str, separator: int, dtype: str =
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                store, path = fs.FileSystem.from_uri(row.path)
+                store, path = _open_folder(row.path)
                 first = row.block * block_tokens
                 count = min(block_tokens, row.tokens - first)
                 with store.open_input_file(path) as file:
@@ -90,3 +110,13 @@ def token_counts(spark: SparkSession, folder: str, separator: int, dtype: str =
             .select("path", "earlier", F.posexplode(F.concat(F.array("opening"), "later")).alias("k", "n_tokens"))
             .select(F.element_at(F.split("path", "/"), -1).alias("file"),
                     (F.col("earlier") + F.col("k")).alias("document"), "n_tokens"))
+
+
+def document_tokens(order: DataFrame, counts: DataFrame) -> DataFrame:
+    """The counts of :func:`token_counts` for the documents of :func:`write_token_files`.
+
+    Fails if a document has no count, as when the driver can't see an executor's files.
+    """
+    missing = F.raise_error(F.concat(F.lit("no token count for a document of "), "file")).cast("long")
+    return order.join(counts, ["file", "document"], "left").select(
+        "doc_id", "file", "document", F.coalesce("n_tokens", missing).alias("n_tokens"))

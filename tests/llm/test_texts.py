@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.llm import bpe, boosted_quality, language, quality_rules, token_files
@@ -147,6 +148,14 @@ def test_token_files_are_counted_across_blocks(spark, work_dir):
         counts = token_files.token_counts(spark, folder, 50256, block_tokens=block)
         found = {r.doc_id: r.n_tokens for r in order.join(counts, ["file", "document"]).collect()}
         assert [found[k] for k in range(len(texts))] == lengths
+    assert all(r.n_tokens == lengths[r.doc_id] for r in token_files.document_tokens(order, counts).collect())
+    with pytest.raises(Exception, match="no token count"):
+        token_files.document_tokens(order, counts.where("document <> 3")).collect()
+    with pytest.raises(ValueError):
+        token_files._open_folder("wasbs://files/tokens")
+    large = spark.createDataFrame([(2 ** 53 + 1, "a", 1), (None, "b", 2)], "doc_id long, text string, document long")
+    named = token_files.write_token_files(large, bpe.shared_codec(spark, PATH), f"{work_dir}/plain", 50256)
+    assert {r.doc_id for r in named.collect()} == {2 ** 53 + 1, None}
     # A file that ends without a separator has one more document.
     os.makedirs(f"{work_dir}/open")
     np.array([5, 6, 9, 9, 7], "<u2").tofile(f"{work_dir}/open/part.bin")
