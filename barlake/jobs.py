@@ -17,8 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import (approx, averages, charts, clean, equity, fx, lag, normalize, outages, payloads,
-                               quality, series, versions)
+from barlake.operators import (approx, averages, charts, clean, equity, forecast, fx, lag, normalize, outages,
+                               payloads, quality, series, versions)
 from barlake.plans import backfill, corrections, dashboard, fetching, publish, refresh, replay
 from barlake.session import run_folder, use_utc
 from barlake.sources import clean_tables, history, landing, tables
@@ -361,6 +361,11 @@ def year_percentile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.year_percentile_daily(series.daily_series(_series(spark, data_dir)))
 
 
+def new_low_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a new low within 20 days, for every day from 2024 on."""
+    return forecast.new_low_forecast(series.daily_series(_series(spark, data_dir)))
+
+
 def wait_for_low_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether waiting for a low would have paid, per symbol."""
     return series.wait_for_low_backtest(year_percentile_daily(spark, data_dir))

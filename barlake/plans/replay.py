@@ -10,13 +10,15 @@ only appends exact repeats, which the dedup absorbs.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import clean, normalize
-from barlake.sources.paths import path_exists
 from barlake.sources import clean_tables, history
+from barlake.sources.layout import route_to_partitions
+from barlake.sources.paths import folder_names, path_exists, remove_own_folder
 
 
 def touched_dates(rows: DataFrame, data_type: str) -> list:
@@ -64,7 +66,8 @@ def replay_batches(spark: SparkSession, landed: DataFrame, history_path: str,
     by one: appends commute, and the rebuild keeps the largest ``ingest_seq``
     per bar whatever the order. ``batches_per_step=1`` applies single batches.
     The batches of a finished step are noted under ``progress_path``, so a later
-    call goes on after them and takes in whatever landed since.
+    call goes on after them and takes in whatever landed since. The waiting rows are
+    first stored there by step, so that each step reads only its own.
     """
     done_path = f"{progress_path}/done"
     waiting = landed.select("ingest_seq").distinct()
@@ -77,12 +80,18 @@ def replay_batches(spark: SparkSession, landed: DataFrame, history_path: str,
     steps = math.ceil(waiting.count() / batches_per_step)
     ends = waiting.agg(F.percentile_approx(
         "ingest_seq", [i / steps for i in range(1, steps + 1)], 100_000)).first()[0] if steps else []
-    start = F.lit(True)
-    for end in ends:
-        ids = waiting.where(start & (F.col("ingest_seq") <= end))
-        apply_batch(spark, landed.join(ids, "ingest_seq", "left_semi"), history_path, table_path,
-                    run_time, kind)
-        ids.write.mode("append").parquet(done_path)
-        start = F.col("ingest_seq") > end
+    if not ends:
+        waiting.unpersist()
+        return 0
+    step = F.size(F.filter(F.lit(list(ends)), lambda end: end < F.col("ingest_seq")))
+    staged = f"{progress_path}/waiting-{uuid.uuid4().hex}"
+    rows = landed.join(waiting.withColumn("step", step), "ingest_seq")
+    route_to_partitions(rows, ["step", "ingest_seq"]).write.partitionBy("step").parquet(staged)
     waiting.unpersist()
-    return len(ends)
+    numbers = sorted(int(name.removeprefix("step=")) for name in folder_names(spark, staged) if name.startswith("step="))
+    for number in numbers:
+        rows = spark.read.schema(landed.schema).parquet(f"{staged}/step={number}")
+        apply_batch(spark, rows, history_path, table_path, run_time, kind)
+        rows.select("ingest_seq").distinct().write.mode("append").parquet(done_path)
+    remove_own_folder(spark, staged)
+    return len(numbers)
