@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.operators import (approx, averages, charts, clean, equity, forecast, fx, lag, normalize, outages,
                                payloads, quality, series, versions)
 from barlake.plans import backfill, corrections, dashboard, fetching, publish, refresh, replay
-from barlake.session import run_folder, use_utc
+from barlake.session import prepare_session, run_folder
 from barlake.sources import clean_tables, history, landing, tables
 
 # Parameters of the jobs that need them. Dates are inclusive bar dates.
@@ -33,7 +33,7 @@ BAD_LOADS_FROM, BAD_LOADS_TO = "2024-01-01", "2024-07-01"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tables.read_table(use_utc(spark), data_dir, name)
+    return tables.read_table(prepare_session(spark), data_dir, name)
 
 
 def _stocks(spark, data_dir) -> DataFrame:

@@ -14,6 +14,8 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -34,9 +36,17 @@ def build_session(app_name: str = "barlake", master: str | None = None,
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC; bar times are zone-less wall-clock text."""
-    for key, value in REQUIRED_CONF.items():
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Settings that every job needs, whoever made the session.
+
+    The zone is UTC, because bar times are zone-less wall-clock text. Tables by day have
+    thousands of folders, and Spark would start a task to list each; a few tasks per core
+    list them much faster. A number of listing tasks that was set by hand stays.
+    """
+    settings = dict(REQUIRED_CONF)
+    if spark.conf.get(LISTING_TASKS) == "10000":  # Spark's default
+        settings[LISTING_TASKS] = str(min(10_000, 4 * spark.sparkContext.defaultParallelism))
+    for key, value in settings.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
