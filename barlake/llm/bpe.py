@@ -16,11 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-LONG_WORD = 64  # bytes; longer words are encoded one at a time and not remembered
+LONG_WORD = 64  # bytes; longer words are not remembered
+FEW_WORDS = 32  # so few long words of about one length are encoded one at a time
 REMEMBERED_WORDS = 1_000_000  # words a worker remembers before it starts afresh
 TEXT_END = 0x110000  # no code point: marks the end of a text in a batch
 BLOCK_CHARS = 1 << 20  # characters encoded together: some 150 MB of working arrays
-BLOCK_EDGE = re.compile(r"(?<=\S) ")  # a word always starts at such a space
+EDGE_CHARS = 1 << 12  # characters searched at a time for the end of a block
 
 
 def _byte_letters() -> dict[str, int]:
@@ -243,16 +244,52 @@ class Codec:
         """Ids of all texts in a row, and where each text's ids end. Null is empty.
 
         With ``special`` off, the names of special tokens are ordinary text. Long
-        texts are cut between words, so that memory doesn't grow with them.
+        texts are cut between words, so that working memory doesn't grow with them,
+        whether or not they have spaces. Only a single word is never cut.
         """
         ids, ends, total = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
-        for blocks, last in _blocks(texts):
+        for blocks, last in self._blocks(texts):
             found, stops = self._encode_blocks(blocks, special)
             ids.append(found)
             ends.append(total + stops[last])
             total += len(found)
         return np.concatenate(ids), np.concatenate(ends)
 
+    def _blocks(self, texts: list[str | None]) -> Iterator[tuple[list[str], list[bool]]]:
+        """Texts in groups of about ``BLOCK_CHARS``, and whether each entry ends its text."""
+        held, last, size = [], [], 0
+        for text in texts:
+            text, begin, more = text or "", 0, True
+            while more:
+                edge = self._edge(text, begin + BLOCK_CHARS)
+                more = edge < len(text)
+                held.append(text[begin:edge])
+                last.append(not more)
+                begin, size = edge, size + len(held[-1])
+                if size >= BLOCK_CHARS:
+                    yield held, last
+                    held, last, size = [], [], 0
+        if held:
+            yield held, last
+
+    def _edge(self, text: str, at: int) -> int:
+        """The first place from ``at`` on where a word starts whatever follows or precedes.
+
+        That is where a run of letters, numbers or other signs ends, unless an apostrophe
+        may begin a contraction there or the name of a special token goes on.
+        """
+        while at < len(text):
+            window = text[at - 1:at + EDGE_CHARS].encode("utf-32-le", "surrogatepass")
+            points = np.frombuffer(window, "<u4")
+            kind = self.classes[points]
+            ends = (kind[:-1] != 0) & (kind[1:] != kind[:-1]) & ((points[:-1] != 0x27) | (kind[1:] != 1))
+            for edge in (at + np.flatnonzero(ends)).tolist():
+                if not any(text.find(name, max(0, edge - len(name) + 1), edge + len(name) - 1) >= 0
+                           for name in self.special_marks):
+                    return edge
+            at += EDGE_CHARS
+        return len(text)
+
     def _encode_blocks(self, texts: list[str], special: bool) -> tuple[np.ndarray, np.ndarray]:
         parts, marks = [], []
         for text in texts:
@@ -302,9 +339,13 @@ class Codec:
         count, source = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
         count[usual], source[usual] = self.known_count[found], self.known_at[found]
         store, extra, offset = self.known_ids, [], len(self.known_ids)
-        for k in np.flatnonzero(length > LONG_WORD):
-            tokens = self.automaton.encode_word(data[start[k]:start[k] + length[k]].tobytes())
-            count[k], source[k] = len(tokens), offset
+        for words in _alike_in_length(np.flatnonzero(length > LONG_WORD), length):
+            if len(words) > FEW_WORDS:
+                tokens, counts = self.automaton.encode_words(data, start[words], length[words])
+            else:
+                each = [self.automaton.encode_word(data[start[k]:start[k] + length[k]].tobytes()) for k in words]
+                tokens, counts = np.concatenate(each), np.array([len(t) for t in each])
+            count[words], source[words] = counts, offset + np.cumsum(counts) - counts
             extra.append(tokens)
             offset += len(tokens)
         if extra:
@@ -317,22 +358,10 @@ class Codec:
         return b"".join([labels[i] for i in ids.tolist()]).decode("utf-8", "replace")
 
 
-def _blocks(texts: list[str | None]) -> Iterator[tuple[list[str], list[bool]]]:
-    """Texts in groups of about ``BLOCK_CHARS``, and whether each entry ends its text."""
-    held, last, size = [], [], 0
-    for text in texts:
-        text, begin, more = text or "", 0, True
-        while more:
-            edge = BLOCK_EDGE.search(text, begin + BLOCK_CHARS)
-            more = edge is not None
-            held.append(text[begin:edge.start()] if more else text[begin:])
-            last.append(not more)
-            begin, size = edge.start() if more else begin, size + len(held[-1])
-            if size >= BLOCK_CHARS:
-                yield held, last
-                held, last, size = [], [], 0
-    if held:
-        yield held, last
+def _alike_in_length(words: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+    """The words grouped so that none is twice as long as another of its group."""
+    doublings = np.frexp(length[words])[1]
+    return [words[doublings == d] for d in np.unique(doublings)]
 
 
 def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:

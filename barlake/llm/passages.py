@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from barlake.llm.bpe import _span_hashes
 from barlake.llm.cells import block_pairs, compare_blocks
-from barlake.llm.workers import prepare, stored
+from barlake.llm.workers import join_groups, prepare, stored
 
 LENGTH = 200
 ANCHOR_BYTES = 24
 BATCH_BYTES = 1 << 20
+PIECE_BYTES = 1 << 20  # longer texts are searched in pieces; working arrays take some 85 times as much
 
 # Stretches compared in one step, but for larger groups. Their suffix arrays take some 100 MB.
 COMPARED_ROWS = 2000
@@ -243,6 +244,25 @@ def _spans(found: np.ndarray, array: SuffixArray, rows: pd.DataFrame, length: in
                          "end": last + offset + length})
 
 
+def _repeated(stretches: DataFrame) -> DataFrame:
+    """Anchors of more than one row, with the number ``n`` of their rows."""
+    return stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+
+
+def _pieces(documents: DataFrame, length: int) -> DataFrame:
+    """Texts as ``(key, piece, bytes)``; ``piece`` is the first byte's place in the text.
+
+    Pieces overlap so that each passage of ``length`` bytes starts in exactly one of
+    them and ends in it too.
+    """
+    data = F.col("text").cast("binary")
+    starts = F.sequence(F.lit(0), F.octet_length("text") - length, F.lit(PIECE_BYTES))
+    return (documents.where(F.octet_length("text") >= length)
+            .select("key", "text", F.explode(starts).alias("piece"))
+            .select("key", "piece", F.substring(data, F.col("piece") + 1, F.lit(PIECE_BYTES + length - 1))
+                    .alias("bytes")))
+
+
 def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
     """Byte spans ``(key, begin, end)`` of ``documents(key, text)`` that occur elsewhere too.
 
@@ -250,34 +270,35 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False)
     stands earlier in the same text.
     """
     spark = documents.sparkSession
+    pieces = _pieces(documents, length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
-            part = np.cumsum([len(t) for t in texts]) // BATCH_BYTES
-            for k in np.unique(part):
-                rows = np.flatnonzero(part == k)
-                text, begin, end, anchor, whole = anchored_stretches([texts[i] for i in rows], length)
-                yield pd.DataFrame({"key": batch["key"].to_numpy()[rows[text]], "begin": begin,
-                                    "end": end, "anchor": anchor, "whole": whole})
-
-    stretches = stored(documents.where(F.length("text") * 4 >= length).mapInPandas(
-        cut, "key long, begin int, end int, anchor long, whole long"), "stretches")
-    again = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = stored(stretches.join(again, "anchor"), "shared-stretches")
+            part = np.cumsum(batch["bytes"].str.len()) // BATCH_BYTES
+            for _, rows in batch.groupby(part.to_numpy()):
+                text, begin, end, anchor, whole = anchored_stretches(rows["bytes"].tolist(), length)
+                piece = rows["piece"].to_numpy()[text]
+                yield pd.DataFrame({"key": rows["key"].to_numpy()[text], "piece": piece, "begin": piece + begin,
+                                    "end": piece + end, "anchor": anchor, "whole": whole})
+
+    stretches = stored(pieces.mapInPandas(
+        cut, "key long, piece int, begin int, end int, anchor long, whole long"), "stretches")
+    # An anchor or a stretch can be in a third of all texts, so these joins split large groups.
+    again = stored(_repeated(stretches), "repeated-anchors")
+    shared = stored(join_groups(stretches, again, ["anchor"]).drop("n"), "shared-stretches")
     distinct = stored(shared.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "begin", "end")).alias("at")), "distinct-stretches")
-    copied = shared.join(distinct.where("n > 1").select("anchor", "whole", "at"), ["anchor", "whole"])
+        F.count("*").alias("n"), F.min(F.struct("key", "begin", "end", "piece")).alias("at")), "distinct-stretches")
+    copied = join_groups(shared, distinct.where("n > 1"), ["anchor", "whole"])
     if keep_first:
         copied = copied.where((F.col("key") != F.col("at.key")) | (F.col("begin") - F.col("at.begin") >= length))
     copied = copied.select("key", "begin", "end")
 
     # Stretches with an anchor in common that aren't equal: fetch their bytes.
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
-    wanted = distinct.join(several, "anchor").select("anchor", "at.*")
-    fetched = stored(documents.join(wanted, "key").select(
+    several = stored(_repeated(distinct), "differing-anchors")
+    wanted = join_groups(distinct.select("anchor", "at"), several, ["anchor"]).select("anchor", "at.*")
+    fetched = stored(pieces.join(wanted, ["key", "piece"]).select(
         "anchor", "key", "begin", F.xxhash64("key", "begin").alias("item"),
-        F.substring(F.col("text").cast("binary"), F.col("begin") + 1, F.col("end") - F.col("begin"))
+        F.substring("bytes", F.col("begin") - F.col("piece") + 1, F.col("end") - F.col("begin"))
         .alias("bytes")), "stretch-bytes")
 
     def compare(frame: pd.DataFrame, _: np.ndarray) -> pd.DataFrame:

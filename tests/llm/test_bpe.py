@@ -61,6 +61,23 @@ def test_texts_cut_into_blocks(library, monkeypatch, chars):
     test_random_texts(library)
 
 
+def test_long_words_together_and_alone(library):
+    pick = random.Random(3)
+    # Made-up sentences in a script without spaces; words of 70 to 600 bytes.
+    words = ["".join(chr(pick.randrange(0x4E00, 0x5200)) for _ in range(pick.randrange(24, 200)))
+             for _ in range(300)]
+    assert_same(library, ["。".join(words), words[0], "x" * 70 + " " + "ab" * 3000])
+
+
+def test_texts_without_spaces_are_cut_between_words(library, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 50)
+    monkeypatch.setattr(bpe, "EDGE_CHARS", 3)
+    text = "語言模型，don't<|endoftext|>'re'1a。" * 40
+    blocks = [part for parts, _ in bpe.codec(PATH)._blocks([text]) for part in parts]
+    assert "".join(blocks) == text and max(map(len, blocks)) < 80
+    assert_same(library, [text, "a" * 200, text + "'"])
+
+
 def test_special_names_can_be_ordinary_text():
     ids, _ = bpe.codec(PATH).encode(["<|endoftext|>"], special=False)
     assert 50256 not in ids and bpe.codec(PATH).decode(ids) == "<|endoftext|>"
