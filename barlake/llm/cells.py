@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.workers import join_groups, stored
+
 BLOCK_ROWS = 2048
 
 
@@ -23,14 +25,14 @@ def block_pairs(rows: DataFrame, cell: str, item: str, block_rows: int = BLOCK_R
 
     Rows alone in their cell are left out. A row's own block is ``mine``.
     """
-    sizes = rows.groupBy(cell).agg(F.count("*").alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / block_rows).cast("int")
-    return (rows.join(sizes, cell)
+    sizes = stored(rows.groupBy(cell).agg(F.count("*").alias("n")).where("n > 1"), "cell-sizes")
+    blocks = F.ceil(F.col("n") / block_rows).cast("int")
+    return (join_groups(rows, sizes, [cell])
             .withColumn("mine", F.pmod(F.xxhash64(item), blocks).cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("lo", F.least("mine", "_other"))
             .withColumn("hi", F.greatest("mine", "_other"))
-            .drop("_n", "_other"))
+            .drop("n", "_other"))
 
 
 def compare_blocks(pairs: DataFrame, cell: str, item: str, schema: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.workers import stored
+from barlake.llm.workers import join_groups, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,16 +34,24 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionAll(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("m"))
-    return (both.where("v > u").join(smallest, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+    smallest = _smallest_neighbours(both)
+    return (join_groups(both.where("v > u"), smallest, ["u"])
+            .select(F.col("v").alias("a"), F.least("u", "m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(smallest, "u").where("v <> m").select(
+    smallest = _smallest_neighbours(down)
+    moved = join_groups(down, smallest, ["u"]).where("v <> m").select(
         F.col("v").alias("a"), F.col("m").alias("b"))
     return moved.unionAll(smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour ``m`` of each node ``u``, and the number ``n`` of its edges.
+
+    A node can be linked with a third of all others. The result is stored, so that
+    joins with it can split such nodes.
+    """
+    return stored(edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")), "smallest-neighbours")

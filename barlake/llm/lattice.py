@@ -4,19 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from barlake.llm.cells import block_pairs, compare_blocks, links_within_cells, pairs_at_distance
 from barlake.llm.components import connected_components
-from barlake.llm.workers import prepare, stored
+from barlake.llm.workers import join_groups, prepare, stored
 
-TABLES = 8
-PROBES = 2
-SCALE = 1.0
+PROBES = 4
+
+
+class Grid(NamedTuple):
+    """How fine the cells are. Each of ``tables`` tables projects vectors to ``lattices`` times
+    8 numbers, multiplied by ``scale``; a cell is one point of each lattice. Of all pairs of
+    unrelated vectors, a share ``met`` shares a cell in any table."""
+
+    lattices: int
+    scale: float
+    tables: int
+    met: float
+
+
+# Each finds over 99 % of the pairs at cosine 0.95. Shares were measured on random vectors.
+GRIDS = (Grid(2, 0.55, 5, 6e-4), Grid(3, 0.5, 10, 2e-5), Grid(3, 0.6, 17, 3e-6))
+
+
+def cheapest_grid(rows: int) -> Grid:
+    """The grid with the least estimated work: finer cells write more rows but compare fewer pairs."""
+    return min(GRIDS, key=lambda g: 20 * g.tables * (1 + PROBES) + rows * g.met)
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
@@ -54,35 +74,35 @@ def _shortest_vectors() -> np.ndarray:
 NEIGHBOURS = _shortest_vectors()
 
 
-def lattice_cells(units: np.ndarray, tables: int = TABLES, probes: int = PROBES,
-                  scale: float = SCALE, seed: int = 5) -> np.ndarray:
-    """Cell numbers of unit vectors: per table its own cell and ``probes`` near ones."""
-    dim = units.shape[1]
+def lattice_cells(units: np.ndarray, grid: Grid = GRIDS[0], seed: int = 5) -> np.ndarray:
+    """Cell numbers of unit vectors: per table its own cell and ``PROBES`` near ones."""
+    dim, width = units.shape[1], 8 * grid.lattices
     random = np.random.default_rng([seed, dim])
-    weights = random.integers(1, 2 ** 62, size=8, dtype=np.int64) | 1
-    cells = np.empty((len(units), tables * (1 + probes)), np.int64)
-    for table in range(tables):
-        points = units @ (random.standard_normal((dim, 8)) * scale) + random.uniform(0, 1, 8)
-        home = nearest_e8(points)
+    weights = random.integers(1, 2 ** 62, size=width, dtype=np.int64) | 1
+    parts = [slice(k, k + 8) for k in range(0, width, 8)]
+    steps = np.concatenate([(NEIGHBOURS * weights[part]).sum(axis=1) for part in parts])
+    cells = np.empty((len(units), grid.tables, 1 + PROBES), np.int64)
+    for table in range(grid.tables):
+        points = units @ (random.standard_normal((dim, width)) * grid.scale) + random.uniform(0, 1, width)
+        home = np.concatenate([nearest_e8(points[:, part]) for part in parts], axis=1)
         # The nearest of the neighbouring lattice points have the largest product with the offset.
-        closeness = (points - home / 2) @ NEIGHBOURS.T
-        near = np.argpartition(-closeness, probes - 1, axis=1)[:, :probes] if probes else None
-        for k in range(1 + probes):
-            point = home if k == 0 else home + NEIGHBOURS[near[:, k - 1]]
-            cells[:, table * (1 + probes) + k] = (
-                (point * weights).sum(axis=1) * 1_000_003 + table * 7_919 + dim)
-    return cells
+        offset = points - home / 2
+        closeness = np.concatenate([offset[:, part] @ NEIGHBOURS.T for part in parts], axis=1)
+        near = np.argpartition(-closeness, PROBES - 1, axis=1)[:, :PROBES]
+        own = (home * weights).sum(axis=1)
+        cells[:, table] = np.column_stack([own, own[:, None] + steps[near]]) * 1_000_003 + table * 7_919 + dim
+    return cells.reshape(len(units), -1)
 
 
-def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+@F.pandas_udf(BinaryType())
+def _packed(vectors: pd.Series) -> pd.Series:
     """Vectors as bytes of four-byte numbers; None where they have no direction."""
-    for batch in batches:
-        packed = []
-        for vector in batch["vector"]:
-            values = None if vector is None else np.array(vector, dtype="<f4")
-            good = values is not None and np.isfinite(values).all() and values.any()
-            packed.append((values + np.float32(0)).tobytes() if good else None)
-        yield pd.DataFrame({"vec_id": batch["vec_id"], "unit": packed})
+    packed = []
+    for vector in vectors:
+        values = None if vector is None else np.array(vector, dtype="<f4")
+        good = values is not None and np.isfinite(values).all() and values.any()
+        packed.append((values + np.float32(0)).tobytes() if good else None)
+    return pd.Series(packed, dtype=object)
 
 
 def _matrix(packed: pd.Series) -> np.ndarray:
@@ -118,36 +138,39 @@ def _pairwise_cosine(units: pd.Series):
 
 
 def similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
-                    min_cosine: float = 0.95, tables: int = TABLES, probes: int = PROBES,
-                    scale: float = SCALE) -> DataFrame:
+                    min_cosine: float = 0.95, grid: Grid | None = None) -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``min_cosine``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable over links) and ``kept``
     (whether that is the row's own id). A vector that is null, empty, zero or
     holds a null or non-finite component links with nothing, nor do vectors of
-    different dimensions.
-
-    Components are read as four-byte numbers. Random projections of the vectors are decoded to E8 lattice points in several
-    tables. Vectors meet in their own and in the nearest neighbouring cells, and a
-    pair counts only if its cosine, in double precision, reaches the bound. Equal
-    vectors are searched once. ``scale`` sets how fine the cells are: for billions
-    of vectors, raise it together with ``tables``.
+    different dimensions. Rows with a null id link like others, but a component has
+    a null id, and its rows a null ``kept``, only if none of them has an id. Rows
+    that share an id are judged each by its own vector. An empty table gives an
+    empty result; other columns are ignored.
+
+    Components are read as four-byte numbers. Random projections of the vectors are
+    decoded to E8 lattice points in several tables. Vectors meet in their own and in
+    the nearest neighbouring cells, and a pair counts only if its cosine, in double
+    precision, reaches the bound. Equal vectors are searched once. ``grid`` sets how
+    fine the cells are; by default that follows the number of vectors. The grids at
+    hand suit bounds of 0.95 and more: a lower ``min_cosine`` needs more tables.
     """
     prepare(vectors.sparkSession, 10_000)
-    units = stored(
-        vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).alias("vector"))
-        .mapInPandas(_packed, "vec_id long, unit binary").withColumn("key", F.md5("unit")), "units")
+    units = stored(vectors.select(F.col(vec_id).alias("vec_id"), _packed(embedding).alias("unit"))
+                   .withColumn("key", F.md5("unit")), "units")
     distinct = stored(
         units.where("unit is not null").groupBy("key").agg(
-            F.min("vec_id").alias("item"), F.count("*").alias("copies"), F.first("unit").alias("unit")),
-        "distinct-units")
+            F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
+        .withColumn("item", F.monotonically_increasing_id()), "distinct-units")
+    grid = grid or cheapest_grid(distinct.count())
 
     def hash_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in _by_length(batch["unit"]) if len(batch) else ():
                 part = batch.iloc[at]
-                cells = lattice_cells(_matrix(part["unit"]), tables, probes, scale)
+                cells = lattice_cells(_matrix(part["unit"]), grid)
                 yield pd.DataFrame({"item": np.repeat(part["item"].to_numpy(), cells.shape[1]),
                                     "unit": np.repeat(part["unit"].to_numpy(), cells.shape[1]),
                                     "cell": cells.ravel()})
@@ -159,12 +182,13 @@ def similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
         cosine = _pairwise_cosine(frame["unit"])
         return lambda i, j: cosine(i, j) >= min_cosine
 
-    groups = stored(connected_components(links_within_cells(cells, linked)), "vector-groups")
-    grouped = distinct.join(groups, distinct.item == groups.node).drop("node")
-    links = _count_links(stored(grouped, "grouped-vectors"), min_cosine)
-    of_key = (distinct.join(groups, distinct.item == groups.node, "left")
-              .join(links, "item", "left")
-              .select("key", F.coalesce("component", "item").alias("component_id"),
+    groups = connected_components(links_within_cells(cells, linked))
+    grouped = stored(distinct.join(groups, distinct.item == groups.node).drop("node"), "grouped-vectors")
+    names = stored(grouped.groupBy("component").agg(
+        F.min("first").alias("component_id"), F.count("*").alias("n")), "component-names")
+    named = join_groups(grouped.select("item", "component"), names, ["component"]).select("item", "component_id")
+    of_key = (distinct.join(named, "item", "left").join(_count_links(grouped, min_cosine), "item", "left")
+              .select("key", F.coalesce("component_id", "first").alias("component_id"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return units.join(of_key, "key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -186,9 +210,12 @@ def _count_links(grouped: DataFrame, min_cosine: float) -> DataFrame:
             yield pd.DataFrame({"component": batch["component"],
                                 "v": [_matrix(pd.Series([u]))[0] for u in batch["unit"]]})
 
-    centres = (grouped.select("component", "unit").mapInPandas(unpack, "component long, v array<double>")
-               .groupBy("component")
-               .agg(F.array(*[F.avg(F.get("v", F.lit(k))) for k in range(size // 4)]).alias("centre")))
+    # A component can hold a third of all vectors, so joins with these tables split large ones.
+    centres = stored(
+        grouped.select("component", "unit").mapInPandas(unpack, "component long, v array<double>")
+        .groupBy("component")
+        .agg(F.array(*[F.avg(F.get("v", F.lit(k))) for k in range(size // 4)]).alias("centre"),
+             F.count("*").alias("n")), "component-centres")
     bound = np.sqrt((1 + min_cosine) / 2) + 1e-9  # the cosine of half the angle
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,15 +228,15 @@ def _count_links(grouped: DataFrame, min_cosine: float) -> DataFrame:
                 inner.append(bool(norm > 0 and vector @ middle >= bound * norm))
             yield batch.drop(columns="centre").assign(inner=inner)
 
-    marked = stored(grouped.join(centres, "component").select(
+    marked = stored(join_groups(grouped, centres, ["component"]).select(
         "component", "item", "copies", "unit", "centre").mapInPandas(
             mark, "component long, item long, copies long, unit binary, inner boolean"), "inner-vectors")
-    totals = marked.groupBy("component").agg(
+    totals = stored(marked.groupBy("component").agg(
         F.sum(F.when(F.col("inner"), F.col("copies")).otherwise(0)).alias("inside"),
-        F.count_if(~F.col("inner")).alias("outside"))
-    inside = marked.join(totals, "component").where("inner").select(
-        "item", (F.col("inside") - F.col("copies")).alias("links"))
-    mixed = marked.join(totals.where("outside > 0").select("component"), "component")
+        F.count_if(~F.col("inner")).alias("outside"), F.count("*").alias("n")), "component-totals")
+    counted = join_groups(marked, totals, ["component"]).drop("n")
+    inside = counted.where("inner").select("item", (F.col("inside") - F.col("copies")).alias("links"))
+    mixed = counted.where("outside > 0").drop("inside", "outside")
 
     def count(frame: pd.DataFrame, end: np.ndarray) -> pd.DataFrame:
         cosine, links = _pairwise_cosine(frame["unit"]), np.zeros(len(frame), np.int64)

@@ -80,6 +80,37 @@ def test_nearest_lattice_point():
         assert (((points - (home + neighbour) / 2) ** 2).sum(axis=1) >= distance - 1e-9).all()
 
 
+@pytest.mark.parametrize("grid", lattice.GRIDS)
+@pytest.mark.parametrize("dim", [64, 384])
+def test_lattice_finds_pairs_at_the_bound(grid, dim):
+    """Nearly all pairs at cosine 0.95 meet in a cell, and few unrelated ones do."""
+    random_ = np.random.default_rng(4)
+    one, other = random_.standard_normal((2, 2000, dim))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    a = lattice.lattice_cells(one, grid)
+    b = lattice.lattice_cells(0.95 * one + math.sqrt(1 - 0.95 ** 2) * other, grid)
+    assert np.mean([bool(set(x) & set(y)) for x, y in zip(a.tolist(), b.tolist())]) > 0.99
+    _, sizes = np.unique(a, return_counts=True)
+    assert (sizes * (sizes - 1)).sum() / len(a) ** 2 < 3 * grid.met
+
+
+def test_cells_get_finer_as_vectors_grow():
+    grids = [lattice.cheapest_grid(10 ** k) for k in range(10)]
+    assert grids == sorted(grids, key=lattice.GRIDS.index) and set(grids) == set(lattice.GRIDS)
+
+
+def test_vectors_with_repeated_and_missing_ids(spark):
+    large = 2 ** 60 + 1  # not a whole number in double precision
+    rows = [(large, [1.0, 0.0]), (None, [1.0, 0.01]), (3, [0.0, 1.0]), (3, [-1.0, 0.0]), (9, [-1.0, 0.0]),
+            (None, [0.0, -1.0]), (5, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = sorted(map(tuple, lattice.similar_vectors(table).collect()), key=str)
+    assert found == sorted([(large, 1, large, True), (None, 1, large, None), (3, 0, 3, True), (3, 1, 3, True),
+                            (9, 1, 3, False), (None, 0, None, None), (5, 0, 5, True)], key=str)
+
+
 def test_vector_groups(spark, monkeypatch):
     monkeypatch.setattr(cells, "BLOCK_ROWS", 16)
     random_ = np.random.default_rng(5)
