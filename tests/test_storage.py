@@ -46,6 +46,20 @@ def test_landing_rewrites_only_landed_batches(spark, work_dir):
     assert landing.scan_landing(spark, root).count() == 4
 
 
+def test_landing_adds_new_fetches_and_replaces_known_ones(spark, work_dir):
+    root = f"{work_dir}/landing"
+    fetches = lambda numbers, close: spark.createDataFrame(
+        [("2025-01-02 10:00:00", "1", "1", "1", close, "1", "QVX", 1_735_812_000_000_000 + 60_000_000 * k)
+         for k in numbers], RAW)
+    landing.land_bars(fetches(range(20), "1"), root)
+    # One task makes the folder of a symbol's year, rather than all tasks their own.
+    files = [name for _, _, names in os.walk(root) for name in names if name.startswith("part-")]
+    assert len(files) == 20 and len({name.split("-")[1] for name in files}) == 1
+    landing.land_bars(fetches(range(15, 25), "2"), root)
+    assert _sorted(landing.scan_landing(spark, root)) == _sorted(
+        fetches(range(15), "1").unionByName(fetches(range(15, 25), "2")))
+
+
 def test_landing_rejects_other_formats(spark, work_dir):
     with pytest.raises(ValueError):
         landing.land_bars(spark.createDataFrame(TEXT_ROWS, RAW), work_dir, "json")
