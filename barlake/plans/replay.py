@@ -20,6 +20,8 @@ from barlake.sources import clean_tables, history
 from barlake.sources.layout import route_to_partitions
 from barlake.sources.paths import folder_names, path_exists, remove_own_folder
 
+ROWS_PER_STEP = 5_000_000
+
 
 def touched_dates(rows: DataFrame, data_type: str) -> list:
     """Distinct bar dates (NULL included) of ``data_type`` rows in history layout.
@@ -58,10 +60,13 @@ def apply_batch(spark: SparkSession, raw_rows: DataFrame, history_path: str,
 
 def replay_batches(spark: SparkSession, landed: DataFrame, history_path: str,
                    table_path: str, progress_path: str, run_time=None,
-                   batches_per_step: int = 100, kind: str = "stocks") -> int:
+                   batches_per_step: int | None = None, kind: str = "stocks",
+                   rows_per_step: int = ROWS_PER_STEP) -> int:
     """Replay every landed batch not yet applied, in ascending order; return the steps.
 
-    A step takes about ``batches_per_step`` consecutive batches. Applying
+    A step takes consecutive batches with about ``rows_per_step`` rows, as rebuilding
+    the dates that a step touches costs much the same for few rows as for many; or about
+    ``batches_per_step`` batches, if that is given. Applying
     consecutive batches together gives the same tables as applying them one
     by one: appends commute, and the rebuild keeps the largest ``ingest_seq``
     per bar whatever the order. ``batches_per_step=1`` applies single batches.
@@ -70,14 +75,16 @@ def replay_batches(spark: SparkSession, landed: DataFrame, history_path: str,
     first stored there by step, so that each step reads only its own.
     """
     done_path = f"{progress_path}/done"
-    waiting = landed.select("ingest_seq").distinct()
+    waiting = landed.groupBy("ingest_seq").agg(F.count(F.lit(1)).alias("rows"))
     if path_exists(spark, done_path):
         done = spark.read.schema("ingest_seq bigint").parquet(done_path)
         waiting = waiting.join(done, "ingest_seq", "left_anti")
     # Steps end at quantiles of the waiting batch ids: one aggregation, and one
     # value per step reaches the driver.
     waiting = waiting.persist()
-    steps = math.ceil(waiting.count() / batches_per_step)
+    size = waiting.agg(F.count(F.lit(1)).alias("batches"), F.sum("rows").alias("rows")).first()
+    steps = math.ceil(size.batches / batches_per_step) if batches_per_step else math.ceil(
+        (size.rows or 0) / rows_per_step)
     ends = waiting.agg(F.percentile_approx(
         "ingest_seq", [i / steps for i in range(1, steps + 1)], 100_000)).first()[0] if steps else []
     if not ends:
@@ -85,7 +92,7 @@ def replay_batches(spark: SparkSession, landed: DataFrame, history_path: str,
         return 0
     step = F.size(F.filter(F.lit(list(ends)), lambda end: end < F.col("ingest_seq")))
     staged = f"{progress_path}/waiting-{uuid.uuid4().hex}"
-    rows = landed.join(waiting.withColumn("step", step), "ingest_seq")
+    rows = landed.join(waiting.select("ingest_seq", step.alias("step")), "ingest_seq")
     route_to_partitions(rows, ["step", "ingest_seq"]).write.partitionBy("step").parquet(staged)
     waiting.unpersist()
     numbers = sorted(int(name.removeprefix("step=")) for name in folder_names(spark, staged) if name.startswith("step="))

@@ -130,6 +130,18 @@ def test_replay_equals_full_rebuild_and_resumes(spark, small_dir, work_dir):
     assert _sorted(clean_tables.read_clean(spark, table, "stocks")) == _sorted(want)
 
 
+def test_replay_takes_many_small_batches_in_one_step(spark, work_dir):
+    landed = spark.range(250).selectExpr(
+        "'2025-01-02 10:00:00' timestamp", "'1' open", "'1' high", "'1' low", "string(id) close", "'1' volume",
+        "'QVX' symbol", "id ingest_seq")
+    run = lambda name, **size: replay.replay_batches(
+        spark, landed, f"{work_dir}/{name}/h", f"{work_dir}/{name}/c", f"{work_dir}/{name}/p", RUN, **size)
+    assert run("all") == 1
+    assert run("parts", rows_per_step=100) == 3
+    for name in ("all", "parts"):
+        assert [r.close for r in clean_tables.read_clean(spark, f"{work_dir}/{name}/c", "stocks").collect()] == [249.0]
+
+
 def test_inferred_csv_load_truncates_or_appends(spark, work_dir):
     root = f"{work_dir}/landing"
     landing.land_bars(spark.createDataFrame(TEXT_ROWS, RAW), root)
