@@ -14,18 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.sources.layout import write_tasks
 from barlake.sources.paths import qualified
 
 FIELDS = ["function", "symbol", "interval", "fetched_at"]
 
 
 def save_responses(payloads: DataFrame, root: str) -> None:
-    """Write each response that has a body to its own file below ``root``."""
+    """Write each response that has a body to its own file below ``root``.
+
+    All tasks share the work, and each puts its files into a folder of its own, so that
+    finishing the write moves a folder per task rather than one per response.
+    """
     text = payloads.where(F.col("body").isNotNull()).withColumn(
-        "fetched_at", F.unix_micros("fetched_at").cast("string"))
+        "fetched_at", F.unix_micros("fetched_at").cast("string")).repartition(write_tasks(payloads))
     request = F.concat_ws("&", *[F.concat(F.lit(f"{f}="), F.url_encode(f)) for f in FIELDS])
-    (text.select("body", request.alias("request"), F.monotonically_increasing_id().alias("response"))
-         .write.mode("append").partitionBy("response", "request").text(root))
+    (text.select("body", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("response"),
+                 request.alias("request"))
+         .write.mode("append").partitionBy("task", "response", "request").text(root))
 
 
 def scan_responses(spark: SparkSession, root: str) -> DataFrame:
