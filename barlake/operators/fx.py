@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.series import day_returns
+from barlake.operators.series import correlation, day_returns
 
 
 def weekday_number(d) -> Column:
@@ -44,12 +44,8 @@ def fx_return_correlation(forex_daily: DataFrame, min_days: int = 30) -> DataFra
     b = rets.select(F.col("symbol").alias("symbol_b"), "date_parsed", F.col("ret").alias("y"))
     pairs = a.join(b, "date_parsed").where(F.col("symbol_a") < F.col("symbol_b"))
     stats = (pairs.groupBy("symbol_a", "symbol_b")
-                  .agg(F.count(F.lit(1)).alias("days"), F.corr("x", "y").alias("_r"),
-                       F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy")))
-    return (stats.where(F.col("days") >= min_days)
-                 .select("symbol_a", "symbol_b", "days",
-                         F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r"))
-                          .alias("corr")))
+                  .agg(F.count(F.lit(1)).alias("days"), correlation("x", "y").alias("corr")))
+    return stats.where(F.col("days") >= min_days)
 
 
 def fx_missing_days(forex: DataFrame) -> DataFrame:

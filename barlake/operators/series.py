@@ -246,6 +246,14 @@ def yearly_high_low(series: DataFrame) -> DataFrame:
                       F.timestamp_micros(F.col("_lo.m")).alias("low_ts"))
 
 
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: Pearson correlation of two columns without nulls; NULL when either has zero variance.
+
+    ``corr`` divides by zero there, which ends the query in ANSI mode.
+    """
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
 def trend_slope(series: DataFrame, first_date=None, last_date=None) -> DataFrame:
     """Least-squares line of value against time (days since 1970) per series.
 
@@ -260,13 +268,12 @@ def trend_slope(series: DataFrame, first_date=None, last_date=None) -> DataFrame
                    F.min("x").alias("_x0"), F.max("x").alias("_x1"),
                    F.regr_slope("y", "x").alias("slope_per_day"),
                    F.regr_intercept("y", "x").alias("intercept"),
-                   F.corr("x", "y").alias("_r"),
-                   F.var_pop("y").alias("_vy")))
+                   correlation("x", "y").alias("_r")))
     # Two distinct x exist exactly when the smallest and largest differ.
     return (out.where(F.col("_x0") < F.col("_x1"))
                .select(*SERIES, "points", "slope_per_day",
                        (F.col("intercept") - F.col("slope_per_day") * NEAR_DAY).alias("intercept"),
-                       F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r")).alias("r2")))
+                       (F.col("_r") * F.col("_r")).alias("r2")))
 
 
 def bars_in_range(stocks: DataFrame, forex: DataFrame, symbols: Sequence[str],

@@ -1,5 +1,6 @@
 """Series, equity, FX and approximate views against brute-force pandas/numpy."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -54,6 +55,22 @@ def test_fx_correlation_matches_pandas(forex):
         assert (got[k][1] is None and r is None) or got[k][1] == pytest.approx(r, rel=1e-9)
 
 
+def test_rates_that_never_change_have_no_correlation(spark):
+    days = [dt.date(2024, 1, d) for d in range(1, 7)]
+    rates = {"A/B": [2] * 6, "A/C": [1, 2, 3, 5, 8, 13], "A/D": [1, 2, 3, 5, 8, 13], "A/E": [3, 3, 3]}
+    daily = spark.createDataFrame([(s, d, float(v)) for s, values in rates.items() for d, v in zip(days, values)],
+                                  "symbol string, date_parsed date, last_value double")
+    got = {(r.symbol_a, r.symbol_b): (r.days, r.corr) for r in fx.fx_return_correlation(daily, 3).collect()}
+    assert got == {("A/B", "A/C"): (5, None), ("A/B", "A/D"): (5, None), ("A/C", "A/D"): (5, pytest.approx(1))}
+
+
+def test_trend_of_values_that_never_change(spark):
+    rows = [("forex", "A/B", dt.datetime(2024, 1, d), 2.0) for d in range(1, 5)] + [
+        ("forex", "A/C", dt.datetime(2024, 1, 1), 2.0)]
+    got = series.trend_slope(spark.createDataFrame(rows, "data_type string, symbol string, ts timestamp, value double"))
+    assert [(r.symbol, r.points, r.slope_per_day, r.r2) for r in got.collect()] == [("A/B", 4, 0, None)]
+
+
 def test_trend_slope_matches_least_squares(stocks, forex):
     s = series.value_series(stocks, forex)
     got = {(r.data_type, r.symbol): r for r in series.trend_slope(s).collect()}
