@@ -60,6 +60,19 @@ def test_landing_adds_new_fetches_and_replaces_known_ones(spark, work_dir):
         fetches(range(15), "1").unionByName(fetches(range(15, 25), "2")))
 
 
+def test_archive_holds_many_whole_fetches_in_a_file(spark, work_dir):
+    rows = spark.createDataFrame(
+        [(f"2025-01-{day:02}", "1", "1", "1", "1", None, "AUD/CNY", fetch) for fetch in range(40) for day in range(1, 6)],
+        RAW).withColumns({"folder": F.lit("AUD_CNY"), "batch": F.lit("2025")})
+    for rows_per_file, most in ((1000, 1), (50, 4)):
+        root = f"{work_dir}/{rows_per_file}"
+        landing.land_archive(rows, root, rows_per_file)
+        back = landing.scan_landing(spark, root)
+        assert _sorted(back) == _sorted(rows.drop("folder", "batch"))
+        places = back.select("ingest_seq", F.col("_metadata.file_path").alias("file")).distinct().collect()
+        assert len(places) == 40 and 1 <= len({p.file for p in places}) <= most
+
+
 def test_landing_rejects_other_formats(spark, work_dir):
     with pytest.raises(ValueError):
         landing.land_bars(spark.createDataFrame(TEXT_ROWS, RAW), work_dir, "json")
