@@ -17,7 +17,7 @@ from barlake.session import share_package
 from barlake.streaming.renewed import Renewal, renewed
 from barlake.streaming.sources import landed_files_stream, run_until_drained
 
-# The delivery that counts for every bar of a symbol and month.
+# The delivery that counts for every bar of a symbol and year.
 _BARS = "ts array<bigint>, ingest_seq array<bigint>, value array<double>"
 _CHANGES = "data_type string, symbol string, value double, bars bigint"
 _SUMS = f"data_type string, symbol string, bars bigint, exact {EXACT_SUM_TYPE}, too_large bigint, plain double"
@@ -46,11 +46,11 @@ def value_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 
 def _deliveries(bars: DataFrame) -> DataFrame:
-    """What the averages need of bars: class, symbol, month, time, arrival and value."""
+    """What the averages need of bars: class, symbol, year, time, arrival and value."""
     ts = bar_time("data_type", "timestamp")
     return bars.select(
-        "data_type", "symbol", F.trunc(ts, "month").alias("month"),
-        F.coalesce(F.unix_micros(ts), F.lit(0)).alias("ts"),  # bars without a time have a month of their own
+        "data_type", "symbol", F.year(ts).alias("year"),
+        F.coalesce(F.unix_micros(ts), F.lit(0)).alias("ts"),  # bars without a time have a year of their own
         F.coalesce("ingest_seq", F.lit(-2 ** 63)).alias("ingest_seq"),
         F.when(F.col("data_type") == "equity", F.col("close")).otherwise(F.col("low")).alias("value"))
 
@@ -61,8 +61,8 @@ def stream_running_averages(spark: SparkSession, landing_root: str, history_path
 
     Files of the starting history below ``history_path`` and landed files are read
     once each. The state holds the delivery that counts for each bar, by symbol and
-    month, so that a much traded symbol is spread over tasks. When a later delivery
-    replaces it, the old value leaves the symbol's sum and the new one enters.
+    year, so that a much traded symbol is spread over tasks, while daily rates aren't
+    cut into many tiny groups. When a later delivery replaces it, the old value leaves the symbol's sum and the new one enters.
     :func:`running_averages` reads the result.
     """
     history = share_package(spark).readStream.schema(schemas.BARS)
@@ -70,7 +70,7 @@ def stream_running_averages(spark: SparkSession, landing_root: str, history_path
         history = history.option("maxFilesPerTrigger", str(max_files_per_trigger))
     landed = normalize_bars(landed_files_stream(spark, landing_root, max_files_per_trigger))
     changes = (_deliveries(history.parquet(history_path)).unionByName(_deliveries(landed))
-               .groupBy("data_type", "symbol", "month")
+               .groupBy("data_type", "symbol", "year")
                .applyInPandasWithState(value_changes, _CHANGES, _BARS, "append", GroupStateTimeout.NoTimeout))
     sums = Renewal(spark, table_path)
 
