@@ -74,16 +74,18 @@ def stream_silence_alarms(spark: SparkSession, landing_root: str, watchlist: Dat
 
     def add(batch: DataFrame, batch_id: int) -> None:
         before = renewed(spark, table_path, _SPANS, before=batch_id)
-        bars = (batch.select("symbol", bar_time(asset_class("symbol"), "timestamp").alias("first"))
-                .where("first is not null").join(watched, "symbol", "left_semi").distinct()
+        # The files are read once, for the bars and for the clock.
+        seen = batch.groupBy("symbol", bar_time(asset_class("symbol"), "timestamp").alias("first")).agg(
+            F.max("ingest_seq").alias("ingest_seq")).persist()
+        bars = (seen.select("symbol", "first").where("first is not null").join(watched, "symbol", "left_semi")
                 .withColumn("last", F.col("first")))
-        clock = batch.select(F.lit(None).cast("string").alias("symbol"),
-                             F.timestamp_micros("ingest_seq").alias("first")).agg(
-            F.max("symbol").alias("symbol"), F.max("first").alias("first")).withColumn("last", F.col("first"))
+        clock = seen.agg(F.lit(None).cast("string").alias("symbol"),
+                         F.timestamp_micros(F.max("ingest_seq")).alias("first")).withColumn("last", F.col("first"))
         ticks = before.where("symbol is null").unionByName(clock).agg(
             F.max("symbol").alias("symbol"), F.max("first").alias("first"), F.max("last").alias("last"))
         known = joined_spans(before.where("symbol is not null").unionByName(bars), max_days)
         spans.write(known.unionByName(ticks), batch_id)
+        seen.unpersist()
         now = renewed(spark, table_path, _SPANS)
         notices(silences(before, max_days), silences(now, max_days)).write.mode("overwrite").parquet(
             f"{notices_path}/batch={batch_id}")
