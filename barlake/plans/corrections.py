@@ -21,12 +21,16 @@ PARTITIONS = ["data_type", "period_start"]
 
 
 def _with_clean_tables(history_table: str, history: DataFrame, stocks_table: str,
-                       forex_table: str) -> dict[str, DataFrame]:
-    """New contents of history and both clean tables, by month."""
-    month = F.trunc("date_parsed", "month")
-    tables = {history_table: history, stocks_table: clean.stocks_clean(history),
-              forex_table: clean.forex_clean(history)}
-    return {name: rows.withColumn("period_start", month) for name, rows in tables.items()}
+                       forex_table: str) -> dict:
+    """New contents of history and both clean tables, by month.
+
+    The clean tables are built from the new history as written, so that a correction is
+    worked out once and not again for each of them.
+    """
+    by_month = lambda rows: rows.withColumn("period_start", F.trunc("date_parsed", "month"))
+    return {history_table: by_month(history),
+            stocks_table: lambda new: by_month(clean.stocks_clean(new[history_table])),
+            forex_table: lambda new: by_month(clean.forex_clean(new[history_table]))}
 
 
 def start_history(spark: SparkSession, bars: DataFrame, history_table: str, stocks_table: str,

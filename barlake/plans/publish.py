@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,13 @@ from barlake.sources.history import ROWS_PER_FILE
 from barlake.sources.layout import spread_large_partitions
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+def publish(spark: SparkSession, tables: dict[str, DataFrame | Callable[[dict], DataFrame]], root: str,
             partition_by: Sequence[str] = ()) -> None:
     """Give each name in ``tables`` new content, all of them or none.
 
+    The content is a DataFrame, or a function that gives it from the new tables that stand
+    before it, by name. Those are then read from storage, not computed again.
+
     The content of a run is written below ``root`` as new tables, named after the
     published ones and the run. Only when all are complete does each name, which is a
     view, move on to them. So a name can be read at any time, a query that has begun
@@ -26,12 +29,16 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     """
     before = {name: _release(spark, name) for name in tables}
     run = uuid.uuid4().hex
+    written: dict[str, DataFrame] = {}
     for name, rows in tables.items():
+        if callable(rows):
+            rows = rows(written)
         partitions = [c for c in partition_by if c in rows.columns]
         if partitions:
             rows = spread_large_partitions(rows, partitions, ROWS_PER_FILE)
         (rows.write.format("parquet").option("path", f"{root}/{name}-{run}")
              .partitionBy(*partitions).saveAsTable(f"{name}_{run}"))
+        written[name] = spark.table(f"{name}_{run}")
     moved = []
     try:
         for name in tables:

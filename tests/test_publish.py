@@ -45,3 +45,11 @@ def test_foreign_tables_are_left_alone(spark, work_dir):
     with pytest.raises(ValueError):
         publish(spark, {"someones_table": spark.range(1)}, work_dir)
     assert spark.table("someones_table").count() == 4
+
+
+def test_later_tables_are_built_from_those_written_before(spark, work_dir):
+    # Random values differ when they are computed again.
+    drawn = spark.range(20).select("id", F.rand().alias("value"))
+    publish(spark, {"drawn_a": drawn, "drawn_b": lambda new: new["drawn_a"].where("id < 5")}, work_dir)
+    assert spark.table("drawn_b").count() == 5
+    assert spark.table("drawn_b").exceptAll(spark.table("drawn_a")).count() == 0
