@@ -19,12 +19,13 @@ ROWS_PER_FILE = 2_000_000
 
 
 def append_history(bars: DataFrame, history_path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Append normalised bars to the history, adding the bar date.
+    """Append normalised bars to the history, adding the bar date if they lack it.
 
     Each (data_type, date_parsed) partition receives one new file per append,
     or several of about ``rows_per_file`` rows, written by as many tasks.
     """
-    rows = spread_large_partitions(with_bar_date(bars), PARTITIONS, rows_per_file)
+    dated = bars if "date_parsed" in bars.columns else with_bar_date(bars)
+    rows = spread_large_partitions(dated.select(*schemas.HISTORY_COLUMNS), PARTITIONS, rows_per_file)
     rows.write.mode("append").partitionBy(*PARTITIONS).parquet(history_path)
 
 

@@ -73,14 +73,15 @@ def take_files(spark: SparkSession, batch: DataFrame, batch_id: int, history_pat
     now, retried = _batch_time(spark, f"{files_log}_begun/{batch_id}")
     rows = _new_files(spark, batch, files_log)
     stamp = F.greatest(F.lit(now).cast("timestamp"), F.timestamp_micros("ingest_seq"))
-    bars = (normalize.normalize_bars(rows, None, carry=["file_path"])
-                     .withColumn("ingestion_time", stamp).persist())
+    # Bar dates are kept with the rows, so that their text is parsed once.
+    bars = normalize.with_bar_date(
+        normalize.normalize_bars(rows, None, carry=["file_path"]).withColumn("ingestion_time", stamp),
+        carry=["file_path"]).persist()
     fresh = bars.drop("file_path")
     history.append_history(_not_yet_appended(spark, fresh, history_path) if retried else fresh, history_path)
-    dated = normalize.with_bar_date(bars.drop("file_path"))
     touched: dict[str, list] = {"equity": [], "forex": []}
     # Bounded by the calendar span of the batch, not by its row count.
-    for r in dated.select("data_type", "date_parsed").distinct().collect():
+    for r in bars.select("data_type", "date_parsed").distinct().collect():
         touched.setdefault(r[0], []).append(r[1])
     if after_append is not None:
         after_append(touched)

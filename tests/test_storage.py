@@ -182,3 +182,12 @@ def test_full_refresh_twice_keeps_clean_tables(spark, small_dir, work_dir):
         (s1, f1, a1)
     assert set(first.rejects.columns) == {"function", "symbol", "interval", "fetched_at",
                                           "reason"}
+
+
+def test_appended_bars_keep_the_date_they_carry(spark, work_dir):
+    bars = spark.range(1).selectExpr(
+        "'unknown' timestamp", "1D open", "1D high", "1D low", "1D close", "1L volume", "'A' symbol", "'equity' data_type",
+        "TIMESTAMP '2024-01-02' ingestion_time", "1L ingest_seq")
+    history.append_history(bars, work_dir)
+    history.append_history(bars.selectExpr("*", "DATE '2024-01-01' date_parsed"), work_dir)
+    assert sorted(str(r.date_parsed) for r in history.read_history(spark, work_dir).collect()) == ["2024-01-01", "None"]
